@@ -38,7 +38,7 @@ def is_string(v: Column) -> Column:
 
 def is_json_null(v: Column) -> Column:
     """True for a missing value or a JSON null."""
-    return F.coalesce(F.is_variant_null(v), F.lit(True))
+    return v.isNull() | F.is_variant_null(v)
 
 
 def scalar_text(v: Column) -> Column:
