@@ -17,15 +17,18 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# The same set as a Java regex character class body.
-WS_CLASS = "".join(f"\\u{ord(c):04x}" for c in WHITESPACE)
+# The same set as a Java regex class body. With the (?U) flag, \s is the
+# Unicode White_Space property; Python also counts \x1c-\x1f as space.
+# A property plus one range matches far faster than an enumerated class.
+WS_CLASS = r"\s\x1c-\x1f"
 
 # A token is a maximal run of characters that are not white space.
-TOKEN_PATTERN = f"[^{WS_CLASS}]+"
+TOKEN_PATTERN = f"(?U)[^{WS_CLASS}]+"
 
-# A token together with the white space in front of it. Joining any run of
-# consecutive pieces reproduces the original text between their tokens.
-PIECE_PATTERN = f"[{WS_CLASS}]*[^{WS_CLASS}]+"
+# A token together with the white space in front of it (capture group 1).
+# Joining any run of consecutive pieces reproduces the original text between
+# their tokens.
+PIECE_PATTERN = f"(?U)([{WS_CLASS}]*[^{WS_CLASS}]+)"
 
 
 def _col(c: Column | str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.text import md5_id
 from ragloom.operators.curation import eval_record
-from ragloom.sources.store import materialize
+from ragloom.sources.store import materialize, ship_package
 
 ASSESSMENT_COLUMNS = ("trace_id", "scorer", "value", "rationale", "source_type", "source_id")
 
@@ -102,6 +102,7 @@ def batch_predict(
     passed to the model beside the request (for retrieval-augmented models).
     """
     run = run_id or uuid.uuid4().hex[:12]
+    ship_package(eval_set.sparkSession)
     base = eval_set.select(
         F.col("inputs.question").alias("question"),
         F.col("expectations.expected_response").alias("expected_response"),

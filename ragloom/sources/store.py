@@ -125,3 +125,39 @@ class VersionedTable:
 
     def is_empty(self) -> bool:
         return not self.exists() or self.read().isEmpty()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ragloom`` importable in Python workers, once per application.
+
+    Python UDF stages unpickle functions of this package on executors, so the
+    package is zipped from its source folder and added with ``addPyFile``;
+    Spark distributes the file to every executor. Clusters that install the
+    package on their executors can skip it by setting
+    ``ragloom.shipPackage=false``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    if sc.getConf().get("ragloom.shipPackage", "true").lower() == "false":
+        _SHIPPED.add(app)
+        return
+    pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    root = os.path.dirname(pkg)
+    out = os.path.join(tempfile.mkdtemp(prefix="ragloom-pkg-"), "ragloom.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, dirs, files in os.walk(pkg):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(out)
+    _SHIPPED.add(app)
