@@ -124,3 +124,84 @@ def batch_predict(
 
     schema = "trace_id string, question string, expected_response string, response string"
     return materialize(base.mapInPandas(predict, schema), "predictions")
+
+
+def _assessment(trace_id: F.Column, scorer: str, value: F.Column, rationale: F.Column, source_id: str) -> list[F.Column]:
+    return [
+        trace_id.alias("trace_id"),
+        F.lit(scorer).alias("scorer"),
+        value.alias("value"),
+        rationale.alias("rationale"),
+        F.lit("LLM_JUDGE").alias("source_type"),
+        F.lit(source_id).alias("source_id"),
+    ]
+
+
+def retrieval_relevance(hits: DataFrame, judge, question: str = "query", text: str = "content") -> tuple[DataFrame, DataFrame]:
+    """Judge each retrieved chunk against its question; score each trace.
+
+    ``hits`` has one row per retrieved chunk with ``trace_id``, ``rank`` and
+    the two text columns. Returns ``(judgments, scores)``: one verdict per
+    chunk, and per trace the share of its chunks judged relevant.
+    """
+    judged = hits.select("trace_id", "rank", judge(F.col(question), F.col(text)).alias("_v")).select(
+        "trace_id", "rank", F.col("_v.value").alias("relevant"), F.col("_v.rationale").alias("rationale")
+    )
+    scores = judged.groupBy("trace_id").agg(
+        F.count(F.lit(1)).alias("n_chunks"),
+        F.count_if(F.col("relevant")).alias("n_relevant"),
+        F.avg(F.col("relevant").cast("double")).alias("relevance"),
+    )
+    return judged, scores
+
+
+def retrieval_groundedness(responses: DataFrame, hits: DataFrame, judge, text: str = "content") -> DataFrame:
+    """Whether each response is supported by the text its retriever returned.
+
+    The retrieved chunks of a trace are joined in rank order (a trace holds a
+    handful, so the list is bounded) and judged against the response.
+    Traces without retrieved text get a null verdict.
+    """
+    context = hits.groupBy("trace_id").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", text))), lambda s: s[text]), "\n").alias("_ctx")
+    )
+    j = responses.select("trace_id", "response").join(context, "trace_id", "left")
+    v = judge(F.col("response"), F.col("_ctx"))
+    return j.select(
+        "trace_id",
+        F.when(F.col("_ctx").isNotNull(), v["value"]).alias("grounded"),
+        F.when(F.col("_ctx").isNotNull(), v["rationale"]).otherwise(F.lit("no retrieved text")).alias("rationale"),
+    )
+
+
+def relevance_assessments(scores: DataFrame, threshold: float = 0.5) -> DataFrame:
+    return scores.select(
+        *_assessment(
+            F.col("trace_id"),
+            "retrieval_relevance",
+            F.col("relevance") >= F.lit(threshold),
+            F.format_string("%d of %d retrieved chunks relevant", F.col("n_relevant"), F.col("n_chunks")),
+            "retrieval_relevance_judge",
+        )
+    )
+
+
+def groundedness_assessments(grounded: DataFrame) -> DataFrame:
+    return grounded.select(
+        *_assessment(F.col("trace_id"), "retrieval_groundedness", F.col("grounded"), F.col("rationale"), "groundedness_judge")
+    )
+
+
+def correctness_assessments(predictions: DataFrame, judge) -> DataFrame:
+    """Judge each response against its expected response (null when no
+    expected response is known)."""
+    v = judge(F.col("expected_response"), F.col("response"))
+    return predictions.select(
+        *_assessment(
+            F.col("trace_id"),
+            "correctness",
+            F.when(F.col("expected_response").isNotNull(), v["value"]),
+            F.when(F.col("expected_response").isNotNull(), v["rationale"]).otherwise(F.lit("no expected response")),
+            "correctness_judge",
+        )
+    )
