@@ -162,3 +162,37 @@ def merge_reviewed_traces(spark: SparkSession, data_dir: str, min_approvals: int
     return merge_reviewed_traces_job(
         load_traces(spark, data_dir), queue, eval_set, min_approvals, show_summary=False
     ).added
+
+
+# SQL twins (DuckDB) of the queries above, over the tables as views. Tests
+# compare each query with its twin.
+
+REVIEW_CONSENSUS_SQL = """
+WITH ranked AS (
+  SELECT trace_id, expected_response,
+         row_number() OVER (PARTITION BY trace_id
+                            ORDER BY submitted_at DESC, reviewer DESC, expected_response DESC) AS rn,
+         count(*) OVER (PARTITION BY trace_id) AS approval_count
+  FROM review_queue WHERE status = 'pending')
+SELECT trace_id, expected_response, approval_count FROM ranked WHERE rn = 1 AND approval_count >= 1
+"""
+
+MARK_MERGED_SQL = """
+WITH cand AS (SELECT DISTINCT trace_id FROM review_queue WHERE status = 'pending')
+SELECT q.trace_id, q.reviewer, q.expected_response, q.submitted_at,
+       CASE WHEN q.status = 'pending' AND cand.trace_id IS NOT NULL THEN 'merged' ELSE q.status END AS status
+FROM review_queue q LEFT JOIN cand ON q.trace_id = cand.trace_id
+"""
+
+REVIEW_SUMMARY_SQL = """
+SELECT status, count(*) AS total_rows, count(DISTINCT trace_id) AS unique_traces
+FROM review_queue GROUP BY status ORDER BY status
+"""
+
+GOLDEN_SET_DUPLICATES_SQL = """
+SELECT inputs.question AS question, count(*) AS n_rows,
+       count(DISTINCT expectations.expected_response) AS n_answers,
+       bool_or(expectations.expected_response IS NULL) AS has_null_answer
+FROM golden_set WHERE inputs.question IS NOT NULL
+GROUP BY inputs.question HAVING count(*) >= 2
+"""

@@ -92,3 +92,12 @@ def ingest_corpus(spark: SparkSession, data_dir: str, crawl: int = 4) -> DataFra
         read_table(spark, data_dir, "site_sitemaps"), ing.crawl_fetcher(fetches, crawl), target, crawl
     )
     return res.documents
+
+
+# SQL twin (DuckDB) of fetch_pages for crawl 4, over the tables as views.
+FETCH_PAGES_SQL = """
+SELECT crawl_id, url, count(*) AS attempts,
+       arg_max(http_status, attempt) AS http_status,
+       CASE WHEN arg_max(http_status, attempt) = 200 THEN arg_max_null(html, attempt) END AS html
+FROM crawl_fetches WHERE crawl_id = 4 GROUP BY crawl_id, url
+"""

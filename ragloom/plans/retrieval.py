@@ -184,3 +184,32 @@ def retrieved_url_counts(spark: SparkSession, data_dir: str, crawl: int = 4) ->
         F.coalesce("n_traces", F.lit(0)).cast("bigint").alias("n_traces"),
         F.coalesce("is_page", F.lit(False)).alias("is_page"),
     )
+
+
+# SQL twins (DuckDB) of the exact searches, over the tables as views.
+
+_USABLE_EMBEDDINGS = """
+SELECT vec_id, label, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
+WHERE embedding IS NOT NULL AND len(embedding) > 0 AND list_bool_or(list_transform(embedding, lambda x: x <> 0))
+"""
+
+SIMILARITY_SEARCH_SQL = f"""
+WITH e AS ({_USABLE_EMBEDDINGS}),
+p AS (SELECT q.vec_id AS query_id, x.vec_id, x.label, list_cosine_similarity(q.v, x.v) AS score
+      FROM e q JOIN e x ON q.vec_id <> x.vec_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 10) DESC, vec_id) AS rank FROM p)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, score, vec_id, label FROM r WHERE rank <= 5
+"""
+
+SEARCH_RETRIEVERS_SQL = f"""
+WITH e AS ({_USABLE_EMBEDDINGS}),
+even AS (SELECT q.vec_id AS query_id, x.vec_id, x.label, list_cosine_similarity(q.v, x.v) AS score
+         FROM e q JOIN e x ON q.vec_id <> x.vec_id AND x.label % 2 = 0),
+odd AS (SELECT q.vec_id AS query_id, x.vec_id, list_cosine_similarity(q.v, x.v) AS score
+        FROM e q JOIN e x ON q.vec_id <> x.vec_id AND x.label % 2 = 1),
+re AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 10) DESC, vec_id) AS rank FROM even),
+ro AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 10) DESC, vec_id) AS rank FROM odd)
+SELECT query_id, 'even' AS retriever, CAST(rank AS INTEGER) AS rank, score, vec_id, label FROM re WHERE rank <= 5
+UNION ALL
+SELECT query_id, 'odd' AS retriever, CAST(rank AS INTEGER) AS rank, score, vec_id, CAST(NULL AS INTEGER) AS label FROM ro WHERE rank <= 3
+"""
