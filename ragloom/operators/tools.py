@@ -41,7 +41,13 @@ def tool_calls(spans: DataFrame, span_types: tuple[str, ...] = ("TOOL",)) -> Dat
     response. When ``outputs`` is not such an object, the span's own name
     is the tool name and the other fields are null.
     """
-    s = spans.filter(F.col("span_type").isin(*span_types)).dropDuplicates(["trace_id", "span_id"])
+    # One hash partitioning by trace serves the dedup of spans logged twice,
+    # the per-trace numbering and the per-(trace, tool) aggregation after it.
+    s = (
+        spans.filter(F.col("span_type").isin(*span_types))
+        .repartition("trace_id")
+        .dropDuplicates(["trace_id", "span_id"])
+    )
     out = parse("outputs")
     obj = is_object(out)
     content = parse(F.try_variant_get(out, "$.content", "string"))

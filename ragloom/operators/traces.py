@@ -66,11 +66,14 @@ def latest_exports(raw: DataFrame) -> DataFrame:
 
 
 def extract_question(raw: DataFrame) -> DataFrame:
-    return distinct_exports(raw).select("request_id", "exported_at", question_of("request").alias("question"))
+    """Question per distinct export; extracted before deduplication so only
+    the extracted text is shuffled (copies give equal questions)."""
+    return distinct_exports(raw.select("request_id", "exported_at", question_of("request").alias("question")))
 
 
 def extract_response(raw: DataFrame) -> DataFrame:
-    return distinct_exports(raw).select("request_id", "exported_at", response_of("response").alias("response"))
+    """Response per distinct export, extracted before deduplication."""
+    return distinct_exports(raw.select("request_id", "exported_at", response_of("response").alias("response")))
 
 
 def _usable(c: str) -> F.Column:
@@ -96,8 +99,26 @@ def flatten(raw: DataFrame) -> DataFrame:
 
 
 def traces_table(raw: DataFrame) -> DataFrame:
-    """The trace table that review and scoring read: one row per trace."""
-    return flatten(latest_exports(raw))
+    """The trace table that review and scoring read: one row per trace.
+
+    Equal to ``flatten(latest_exports(raw))``. Extraction is per row, so it
+    runs before the per-trace aggregation: only the extracted texts cross
+    the shuffle instead of the raw JSON payloads, and the scan reads just the
+    five columns it needs.
+    """
+    rows = raw.select(
+        "request_id",
+        "exported_at",
+        F.struct(
+            question_of("request").alias("question"),
+            response_of("response").alias("response"),
+            F.timestamp_millis("timestamp_ms").alias("timestamp"),
+        ).alias("t"),
+    )
+    latest = rows.groupBy("request_id").agg(F.max_by("t", "exported_at").alias("t"))
+    return latest.select(
+        F.col("request_id").alias("trace_id"), "t.question", "t.response", "t.timestamp"
+    ).filter(_usable("question") & _usable("response") & F.col("timestamp").isNotNull())
 
 
 def trace_rejects(raw: DataFrame) -> DataFrame:

@@ -152,3 +152,10 @@ def test_filter_traces_tags(spark):
     )
     assert [r.request_id for r in tr.filter_traces(df).collect()] == ["a"]
     assert [r.request_id for r in tr.filter_traces(df, {}).collect()] == ["d", "c", "b", "a"]
+
+
+def test_trace_table_equals_flatten_of_latest(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/trace_exports.parquet")
+    a = sorted(tuple(r) for r in tr.traces_table(raw).collect())
+    b = sorted(tuple(r) for r in tr.flatten(tr.latest_exports(raw)).collect())
+    assert a == b and len({r[0] for r in a}) == len(a)
