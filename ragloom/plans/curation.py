@@ -137,7 +137,7 @@ def merge_reviewed_traces_job(
         empty = spark.createDataFrame([], "inputs struct<question:string>, expectations struct<expected_response:string>")
         summary = cur.review_summary(reviews)
         if show_summary:
-            summary.show(truncate=False)
+            summary.show()
         return MergeResult(empty, 0, summary, eval_set.latest_version(), queue_version)
     golden = eval_set.read()
     added = materialize(cur.promote_to_eval(candidates, traces, golden), "promoted")
@@ -146,7 +146,7 @@ def merge_reviewed_traces_job(
     new_queue_version = queue.write_version(next_queue)
     summary = cur.review_summary(queue.read(new_queue_version))
     if show_summary:
-        summary.show(truncate=False)
+        summary.show()
     return MergeResult(added, n, summary, eval_version, new_queue_version)
 
 
@@ -160,7 +160,7 @@ def merge_reviewed_traces(spark: SparkSession, data_dir: str, min_approvals: int
     eval_set = VersionedTable(spark, new_dir(spark, "golden-set"))
     eval_set.create_if_missing(read_table(spark, data_dir, "golden_set"))
     return merge_reviewed_traces_job(
-        load_traces(spark, data_dir), queue, eval_set, min_approvals, show_summary=False
+        load_traces(spark, data_dir), queue, eval_set, min_approvals, show_summary=True
     ).added
 
 
