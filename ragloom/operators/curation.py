@@ -217,3 +217,13 @@ def golden_set_duplicates(golden: DataFrame) -> DataFrame:
         )
         .filter(F.col("n_rows") >= 2)
     )
+
+
+def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: review rows, distinct traces, and rows pending or merged."""
+    return reviews.groupBy("reviewer").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_distinct("trace_id").alias("n_traces"),
+        F.count_if(F.col("status") == F.lit(PENDING)).alias("n_pending"),
+        F.count_if(F.col("status") == F.lit(MERGED)).alias("n_merged"),
+    )

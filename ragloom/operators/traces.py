@@ -180,3 +180,24 @@ def retrieved_documents(spans: DataFrame, span_type: str = "RETRIEVER") -> DataF
         F.col("r.content").alias("content"),
         F.col("r.url").alias("url"),
     )
+
+
+def trace_latency_report(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per trace start day and status: traces, timed traces, and approximate
+    p50/p95 and the maximum of ``execution_time_ms``, over the latest export
+    of each trace. Quantiles use ``percentile_approx`` (bounded memory per
+    group, mergeable partial aggregates)."""
+    latest = latest_exports(raw.select("request_id", "exported_at", "timestamp_ms", "status", "execution_time_ms"))
+    ms_ = F.col("execution_time_ms")
+    q = F.percentile_approx(ms_, [0.5, 0.95], accuracy)
+    return (
+        latest.withColumn("day", F.to_date(F.timestamp_millis("timestamp_ms")))
+        .groupBy("day", "status")
+        .agg(
+            F.count(F.lit(1)).alias("n_traces"),
+            F.count(ms_).alias("n_timed"),
+            q.alias("_q"),
+            F.max(ms_).alias("max_ms"),
+        )
+        .select("day", "status", "n_traces", "n_timed", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"), "max_ms")
+    )

@@ -70,6 +70,10 @@ def golden_set_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.golden_set_duplicates(read_table(spark, data_dir, "golden_set"))
 
 
+def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cur.reviewer_activity(read_table(spark, data_dir, "review_queue"))
+
+
 @dataclass
 class SubmitResult:
     accepted: DataFrame
@@ -196,3 +200,10 @@ SELECT inputs.question AS question, count(*) AS n_rows,
 FROM golden_set WHERE inputs.question IS NOT NULL
 GROUP BY inputs.question HAVING count(*) >= 2
 """
+
+REVIEWER_ACTIVITY_SQL = """
+SELECT reviewer, count(*) AS n_reviews, count(DISTINCT trace_id) AS n_traces,
+       count(*) FILTER (WHERE status = 'pending') AS n_pending,
+       count(*) FILTER (WHERE status = 'merged') AS n_merged
+FROM review_queue GROUP BY reviewer
+"""

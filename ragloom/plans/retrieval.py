@@ -83,6 +83,13 @@ def index_status(spark: SparkSession, data_dir: str, old: int = 3, new: int = 4,
     return ix.index_status(index, crawl_chunks(spark, data_dir, new), embedder.model_id)
 
 
+def index_coverage(spark: SparkSession, data_dir: str, old: int = 3, new: int = 4, embedder=None) -> DataFrame:
+    """Per page: how much of the crawl ``new`` chunk table an index of crawl ``old`` covers."""
+    embedder = embedder or default_embedder()
+    index = ix.build_index(crawl_chunks(spark, data_dir, old), embedder)
+    return ix.index_coverage(index, crawl_chunks(spark, data_dir, new), embedder.model_id)
+
+
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "embeddings")
 

@@ -141,11 +141,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``ragloom`` importable in Python workers, once per application.
 
     Python UDF stages unpickle functions of this package on executors, so the
-    package is zipped from its source folder and added with ``addPyFile``;
-    Spark distributes the file to every executor. Clusters that install the
-    package on their executors can skip it by setting
-    ``ragloom.shipPackage=false``.
+    package is zipped from its source folder into the shared folder and added
+    with ``addPyFile``; Spark distributes the file to every executor.
+    Clusters that install the package on their executors can skip this by
+    setting ``ragloom.shipPackage=false``.
     """
+    import io
     import os
     import zipfile
 
@@ -158,13 +159,19 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     root = os.path.dirname(pkg)
-    out = os.path.join(tempfile.mkdtemp(prefix="ragloom-pkg-"), "ragloom.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, dirs, files in os.walk(pkg):
             dirs[:] = [d for d in dirs if d != "__pycache__"]
-            for f in files:
+            for f in sorted(files):
                 if f.endswith(".py"):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(out)
+    target = f"{new_dir(spark, 'package')}/ragloom.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)

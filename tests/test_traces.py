@@ -159,3 +159,31 @@ def test_trace_table_equals_flatten_of_latest(spark, sf001):
     a = sorted(tuple(r) for r in tr.traces_table(raw).collect())
     b = sorted(tuple(r) for r in tr.flatten(tr.latest_exports(raw)).collect())
     assert a == b and len({r[0] for r in a}) == len(a)
+
+
+def test_trace_latency_report_against_python(spark, sf001):
+    import datetime as dt
+    from collections import defaultdict
+
+    rows = pq.read_table(f"{sf001}/trace_exports.parquet").to_pylist()
+    latest = {}
+    for r in rows:
+        if r["request_id"] not in latest or r["exported_at"] > latest[r["request_id"]]["exported_at"]:
+            latest[r["request_id"]] = r
+    groups = defaultdict(list)
+    for r in latest.values():
+        day = dt.datetime.fromtimestamp(r["timestamp_ms"] / 1000, dt.timezone.utc).date()
+        groups[(day, r["status"])].append(r["execution_time_ms"])
+    got = {(r.day, r.status): r for r in plan.trace_latency_report(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        timed = sorted(v for v in vals if v is not None)
+        g = got[k]
+        assert (g.n_traces, g.n_timed) == (len(vals), len(timed))
+        if timed:
+            assert g.max_ms == timed[-1]
+            # small groups are summarised exactly: the smallest value with at
+            # least half of the values at or below it
+            n = len(timed)
+            assert g.p50_ms in timed
+            assert sum(t <= g.p50_ms for t in timed) >= 0.5 * n > sum(t < g.p50_ms for t in timed)

@@ -98,3 +98,18 @@ def test_embedder_is_deterministic_and_unit(spark):
     got = {r.k: r.embedding for r in ix.embed_column(df, "t", emb).collect()}
     assert got[1] == got[2] and got[3] is None and got[4] is None
     assert abs(np.linalg.norm(np.array(got[1])) - 1) < 1e-6
+
+
+def test_index_coverage_adds_up_to_status(spark):
+    emb = HashingEmbedder(dim=16)
+    old = spark.createDataFrame(
+        [(1, "u", 0, "a b", 2), (2, "u", 1, "c", 1), (3, "v", 0, "d", 1)],
+        "id long, url string, chunk_pos int, content string, n_tokens int",
+    )
+    new = spark.createDataFrame(
+        [(1, "u", 0, "a b", 2), (2, "u", 1, "c c", 2), (4, "w", 0, "e", 1)],
+        "id long, url string, chunk_pos int, content string, n_tokens int",
+    )
+    index = ix.build_index(old, emb)
+    cov = {r.url: (r.n_source, r.n_indexed, r.n_missing, r.n_stale, r.n_orphan, r.in_sync) for r in ix.index_coverage(index, new, emb.model_id).collect()}
+    assert cov == {"u": (2, 2, 0, 1, 0, False), "v": (0, 1, 0, 0, 1, False), "w": (1, 0, 1, 0, 0, False)}
