@@ -12,10 +12,11 @@ catalogue turned into a literal expression instead of a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ragloom.functions.payloads import is_object, json_field_text, parse
+from ragloom.operators.messages import number_within_groups
 
 PYTHON_TOOL = "execute_python_code"
 PYTHON_FAILURE = "Python code execution failed"
@@ -41,27 +42,32 @@ def tool_calls(spans: DataFrame, span_types: tuple[str, ...] = ("TOOL",)) -> Dat
     response. When ``outputs`` is not such an object, the span's own name
     is the tool name and the other fields are null.
     """
-    # One hash partitioning by trace serves the dedup of spans logged twice,
-    # the per-trace numbering and the per-(trace, tool) aggregation after it.
-    s = (
-        spans.filter(F.col("span_type").isin(*span_types))
-        .repartition("trace_id")
-        .dropDuplicates(["trace_id", "span_id"])
-    )
+    s = spans.filter(F.col("span_type").isin(*span_types)).dropDuplicates(["trace_id", "span_id"])
     out = parse("outputs")
     obj = is_object(out)
     content = parse(F.try_variant_get(out, "$.content", "string"))
     response = F.when(is_object(content), json_field_text(content, "$.value"))
-    seq = F.row_number().over(Window.partitionBy("trace_id").orderBy("span_seq", "span_id"))
-    return s.select(
+    calls = s.select(
         "trace_id",
-        seq.cast("int").alias("call_seq"),
+        F.struct("span_seq", "span_id").alias("_order"),
         "span_id",
         F.when(obj, F.try_variant_get(out, "$.tool_call_id", "string")).alias("tool_call_id"),
         F.when(obj, F.try_variant_get(out, "$.name", "string")).otherwise(F.col("name")).alias("tool_name"),
         F.when(obj, response).alias("tool_response"),
         F.when(obj, F.try_variant_get(out, "$.status", "string")).alias("tool_status"),
     )
+    # Numbered without sorting a whole trace in one task: a trace may hold a
+    # large share of all spans.
+    numbered = number_within_groups(calls, "trace_id", "_order", "call_seq")
+    return numbered.select(
+        "trace_id",
+        F.col("call_seq").cast("int").alias("call_seq"),
+        "span_id",
+        "tool_call_id",
+        "tool_name",
+        "tool_response",
+        "tool_status",
+    )
 
 
 def outcome(tool_name: F.Column, tool_response: F.Column, tool_status: F.Column) -> F.Column:
