@@ -36,7 +36,8 @@ SPREAD_MAX_BYTES = 1 << 30
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df``, or None when unavailable."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size) if isinstance(size, int) else int(size.toString())
     except Exception:
         return None
 

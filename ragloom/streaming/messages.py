@@ -2,9 +2,9 @@
 
 ``start_new_messages`` reads the message log as a stream, drops echoed input
 items with a stream-static anti join, and emits every item once, when first
-seen. Its state is one small entry per (request, item), expired 10 minutes
-(by event time) after the item's first event, so state stays bounded by the
-watermark.
+seen. Its state is one entry per request (the item ids it has emitted),
+expired 10 minutes (by event time) after the request's last event, so state
+stays bounded by the watermark.
 
 ``start_thread_history`` reads requests and message events as two streams.
 Input messages come straight from the request rows; produced messages are
@@ -42,36 +42,49 @@ NEW_MESSAGES = T.StructType(
     ]
 )
 
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
+_SEEN = T.StructType([T.StructField("seen", T.ArrayType(T.StringType())), T.StructField("last_ms", T.LongType())])
 
 DEDUP_DELAY_MS = 10 * 60 * 1000
 
 
-def _first_event(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _first_events(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per request: emit each item's lowest-seq event of this batch unless the
+    item was emitted before; remember emitted ids until the watermark passes
+    the request's last event by the dedup delay."""
     cols = [f.name for f in NEW_MESSAGES.fields]
     if state.hasTimedOut:
         state.remove()
         return
     rows = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists or rows.empty:
+    if rows.empty:
         return
-    first = rows.sort_values(["seq", "emitted_at", "event_id"], kind="stable").iloc[:1]
-    state.update((True,))
-    first_ms = int(pd.Timestamp(first["emitted_at"].iloc[0]).value // 1_000_000)
-    state.setTimeoutTimestamp(max(first_ms + DEDUP_DELAY_MS, state.getCurrentWatermarkMs() + 1))
-    yield first[cols]
+    seen = set(state.get[0]) if state.exists else set()
+    last_ms = state.get[1] if state.exists else 0
+    rows = rows.sort_values(["item_id", "seq", "emitted_at", "event_id"], kind="stable")
+    first = rows.drop_duplicates("item_id", keep="first")
+    new = first[~first["item_id"].isin(seen)]
+    batch_ms = int(pd.Timestamp(rows["emitted_at"].max()).value // 1_000_000)
+    last_ms = max(last_ms, batch_ms)
+    state.update((sorted(seen | set(new["item_id"])), last_ms))
+    state.setTimeoutTimestamp(max(last_ms + DEDUP_DELAY_MS, state.getCurrentWatermarkMs() + 1))
+    if not new.empty:
+        yield new.sort_values("seq")[cols]
 
 
 def new_messages_stream(events: DataFrame, requests: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Streaming form of ``new_messages`` over an event stream."""
+    """Streaming form of ``new_messages`` over an event stream.
+
+    State is one entry per request (the ids it has emitted), so a request's
+    events are handled in one call per micro-batch.
+    """
     ship_package(events.sparkSession)
     done = (
         events.withWatermark("emitted_at", delay)
         .filter(F.col("event_type") == F.lit(ms.DONE))
         .join(ms.input_ids(requests), ["request_id", "item_id"], "left_anti")
     )
-    return done.groupBy("request_id", "item_id").applyInPandasWithState(
-        _first_event, NEW_MESSAGES, _SEEN, "append", GroupStateTimeout.EventTimeTimeout
+    return done.groupBy("request_id").applyInPandasWithState(
+        _first_events, NEW_MESSAGES, _SEEN, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
