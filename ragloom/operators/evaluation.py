@@ -1,7 +1,7 @@
-"""Evaluation: reference records, agent predictions, scorers and metrics.
+"""Evaluation: seed records, agent predictions, scorers and metrics.
 
 The evaluation set holds records ``(inputs.question, expectations.
-expected_response)``. A run merges reference pairs into it, has the agent
+expected_response)``. A run merges seed question and answer pairs into it, has the agent
 answer every question once (the answers are written before any scorer reads
 them, so the agent is never called twice for a question), scores answers and
 retrieval with caller-supplied judges, and summarises the assessments per
@@ -25,7 +25,7 @@ ASSESSMENT_COLUMNS = ("trace_id", "scorer", "value", "rationale", "source_type",
 
 
 def to_eval_records(seed: DataFrame) -> DataFrame:
-    """Reference pairs as evaluation records; other columns pass through."""
+    """Seed question and answer pairs as evaluation records; other columns pass through."""
     extra = [c for c in seed.columns if c not in ("request", "expected_response")]
     return seed.select(*eval_record(F.col("request"), F.col("expected_response")), *extra)
 
