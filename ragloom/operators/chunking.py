@@ -13,6 +13,8 @@ evaluated per row, so chunking a corpus is a narrow stage with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,6 +153,38 @@ def split_text(docs: DataFrame, key_cols: list[str], text_col: str = "text", max
     ).select(*key_cols, F.col("chunk_pos").cast("int"), F.col("c.content").alias("content"), F.col("c.n_tokens").alias("n_tokens"))
 
 
+def drop_short_chunks(chunks: DataFrame, min_chunk_size: int = MIN_CHUNK) -> DataFrame:
+    """Chunks with strictly more than ``min_chunk_size`` tokens."""
+    return chunks.filter(F.col("n_tokens") > F.lit(min_chunk_size))
+
+
+def assign_chunk_ids(chunks: DataFrame, key: str = "url", pos: str = "chunk_pos") -> DataFrame:
+    """Adds ``id``: a stable hash of ``key || '#' || pos`` (see ``chunk_id``)."""
+    return chunks.withColumn("id", chunk_id(F.col(key), F.col(pos)))
+
+
+def subword_token_counts(text: Column, tokenizer_file: str) -> Column:
+    """Token count under a subword tokenizer read from a local ``tokenizers``
+    file (opt-in; the default tokenizer is white-space runs). The file is
+    loaded once per task in an Arrow iterator UDF and each batch is encoded
+    at once."""
+
+    @F.pandas_udf(T.IntegerType())
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        from tokenizers import Tokenizer
+
+        tok = Tokenizer.from_file(tokenizer_file)
+        for texts in batches:
+            mask = texts.notna()
+            out = pd.Series([None] * len(texts), index=texts.index, dtype="Int32")
+            if mask.any():
+                enc = tok.encode_batch(texts[mask].tolist(), add_special_tokens=False)
+                out.loc[mask] = [len(e.ids) for e in enc]
+            yield out
+
+    return count(text)
+
+
 def chunk_id(*parts: Column) -> Column:
     """Stable chunk id: first 15 hex digits of MD5 of the parts joined by '#'."""
     return md5_id(F.concat_ws("#", *[p.cast("string") for p in parts]))
@@ -169,8 +203,8 @@ def chunk_plain_text(
     ``chunk_pos`` is the window number before dropping; the id hashes
     ``key || '#' || chunk_pos``.
     """
-    w = split_text(docs, [key], text_col, max_chunk_size, chunk_overlap).filter(F.col("n_tokens") > F.lit(min_chunk_size))
-    return w.select(chunk_id(F.col(key), F.col("chunk_pos")).alias("id"), key, "chunk_pos", "content", "n_tokens")
+    w = drop_short_chunks(split_text(docs, [key], text_col, max_chunk_size, chunk_overlap), min_chunk_size)
+    return assign_chunk_ids(w, key).select("id", key, "chunk_pos", "content", "n_tokens")
 
 
 def chunk_documents(

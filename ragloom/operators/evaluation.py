@@ -205,3 +205,22 @@ def correctness_assessments(predictions: DataFrame, judge) -> DataFrame:
             "correctness_judge",
         )
     )
+
+
+def evaluate(predictions: DataFrame, scorers, out_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Run every scorer over the predictions and summarise.
+
+    Each scorer maps the predictions to assessment rows with the columns
+    ``ASSESSMENT_COLUMNS``. Returns ``(assessments, metrics)``; assessments
+    are written to ``out_path`` when given, so the metrics and any later
+    reader see the same verdicts.
+    """
+    parts = [s(predictions).select(*ASSESSMENT_COLUMNS) for s in scorers]
+    if not parts:
+        raise ValueError("at least one scorer is needed")
+    assessments = parts[0]
+    for p in parts[1:]:
+        assessments = assessments.unionByName(p)
+    if out_path:
+        assessments = write_assessments(assessments, out_path)
+    return assessments, evaluation_metrics(assessments)

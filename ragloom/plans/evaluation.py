@@ -143,13 +143,13 @@ def agent_evaluation_run_job(
     pred = predict_with_retrieval(current, index, embedder, model)
     _, rel = ev.retrieval_relevance(pred.hits, overlap_judge(0.3))
     grounded = ev.retrieval_groundedness(pred.predictions, pred.hits, overlap_judge(0.5, "answer words"))
-    assessments = (
-        ev.correctness_assessments(pred.predictions, overlap_judge(0.3, "expected words"))
-        .unionByName(ev.relevance_assessments(rel))
-        .unionByName(ev.groundedness_assessments(grounded))
-    )
-    assessments = ev.write_assessments(assessments, out_dir or new_dir(spark, "assessments"))
-    return EvaluationRun(current, pred.predictions, assessments, ev.evaluation_metrics(assessments))
+    scorers = [
+        lambda p: ev.correctness_assessments(p, overlap_judge(0.3, "expected words")),
+        lambda p: ev.relevance_assessments(rel),
+        lambda p: ev.groundedness_assessments(grounded),
+    ]
+    assessments, metrics = ev.evaluate(pred.predictions, scorers, out_dir or new_dir(spark, "assessments"))
+    return EvaluationRun(current, pred.predictions, assessments, metrics)
 
 
 def agent_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:

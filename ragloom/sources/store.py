@@ -134,6 +134,16 @@ class VersionedTable:
         return not self.exists() or self.read().isEmpty()
 
 
+def load_if_empty(table: VersionedTable, build) -> tuple[DataFrame, bool]:
+    """Write ``build()`` as a new version only when ``table`` is missing or
+    empty; otherwise leave it. Returns the table's rows and whether it wrote.
+    ``build`` is only called when a write is due."""
+    if not table.is_empty():
+        return table.read(), False
+    table.write_version(build())
+    return table.read(), True
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -151,3 +151,22 @@ def test_preprocess_chunks_rules(spark, sf001):
         assert r.id == py_id(f"{r.url}#{r.chunk_pos}")
         by_url.setdefault(r.url, []).append(r.chunk_pos)
     assert all(sorted(v) == list(range(len(v))) for v in by_url.values())
+
+
+def test_small_chunk_helpers(spark, tmp_path):
+    df = spark.createDataFrame([("u", 0, 3), ("u", 1, 21), ("v", 0, 20)], "url string, chunk_pos int, n_tokens int")
+    kept = ch.assign_chunk_ids(ch.drop_short_chunks(df, 20)).collect()
+    assert [(r.url, r.chunk_pos, r.id) for r in kept] == [("u", 1, py_id("u#1"))]
+
+
+def test_subword_token_counts(spark, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    # a tiny word-level tokenizer built for the test
+    tok = Tokenizer(models.WordLevel({"[UNK]": 0, "a": 1, "b": 2}, unk_token="[UNK]"))
+    tok.pre_tokenizer = pre_tokenizers.Whitespace()
+    path = str(tmp_path / "tok.json")
+    tok.save(path)
+    df = spark.createDataFrame([("a b c",), (None,), ("",)], "t string")
+    got = [r[0] for r in df.select(ch.subword_token_counts(F.col("t"), path)).collect()]
+    assert got == [3, None, 0]

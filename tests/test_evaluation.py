@@ -107,3 +107,14 @@ def test_retrieved_url_counts(spark, sf001):
     assert len({r.url for r in rows}) == len(rows)
     assert all(r.n_hits >= r.n_traces for r in rows)
     assert all((r.n_hits == 0) <= r.is_page for r in rows)
+
+
+def test_evaluate_runs_every_scorer(spark):
+    preds = spark.createDataFrame(
+        [("t1", "q", "create an index", "create the index"), ("t2", "q", None, "x")],
+        "trace_id string, question string, expected_response string, response string",
+    )
+    judge = overlap_judge(0.3, "expected words")
+    assessments, metrics = ev.evaluate(preds, [lambda p: ev.correctness_assessments(p, judge)])
+    assert {r.trace_id: r.value for r in assessments.collect()} == {"t1": True, "t2": None}
+    assert [tuple(r) for r in metrics.collect()] == [("correctness", 2, 1, 1.0)]
