@@ -80,33 +80,48 @@ def _python_tool(fn: Callable[[pd.Series], pd.Series]):
 
 
 def register_tool_functions(
-    spark: SparkSession, tools: DataFrame, impls: Mapping[str, ToolImpl], max_tools: int = 1000
+    spark: SparkSession,
+    tools: DataFrame,
+    impls: Mapping[str, ToolImpl],
+    max_tools: int = 1000,
+    prefix: str = "tool_",
 ) -> DataFrame:
     """Register each deployable tool that has an implementation.
 
-    Returns one row per catalogue tool: ``(tool_name, deploy, registered,
-    kind, reason)``. Registration replaces an earlier function of the same
-    name.
+    The function takes the tool's name unless that would shadow a function
+    the session already has (such as the built-in ``translate``); then it is
+    registered as ``prefix + name``. Returns one row per catalogue tool:
+    ``(tool_name, deploy, registered, function_name, kind, reason)``.
+    Registering again replaces the earlier function.
     """
     rows = tools.select("tool_name", "deploy").limit(max_tools + 1).collect()
     if len(rows) > max_tools:
         raise ValueError(f"catalogue holds more than {max_tools} tools")
+    ours = set(getattr(spark, "_ragloom_tools", set()))
     report = []
     for r in sorted(rows, key=lambda r: r.tool_name):
         name, deploy = r.tool_name, bool(r.deploy)
         impl = impls.get(name)
         if not deploy:
-            report.append((name, deploy, False, None, "not deployable"))
-        elif impl is None:
-            report.append((name, deploy, False, None, "no implementation"))
-        elif impl.sql is not None:
-            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(text STRING) RETURNS STRING RETURN {impl.sql}")
-            report.append((name, deploy, True, "sql", None))
+            report.append((name, deploy, False, None, None, "not deployable"))
+            continue
+        if impl is None:
+            report.append((name, deploy, False, None, None, "no implementation"))
+            continue
+        fname = name if (name in ours or not spark.catalog.functionExists(name)) else f"{prefix}{name}"
+        if impl.sql is not None:
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION `{fname}`(text STRING) RETURNS STRING RETURN {impl.sql}")
+            kind = "sql"
         else:
             ship_package(spark)
-            spark.udf.register(name, _python_tool(impl.python))
-            report.append((name, deploy, True, "python", None))
-    return spark.createDataFrame(report, "tool_name string, deploy boolean, registered boolean, kind string, reason string")
+            spark.udf.register(fname, _python_tool(impl.python))
+            kind = "python"
+        ours.add(fname)
+        report.append((name, deploy, True, fname, kind, None))
+    spark._ragloom_tools = ours
+    return spark.createDataFrame(
+        report, "tool_name string, deploy boolean, registered boolean, function_name string, kind string, reason string"
+    )
 
 
 def lead_words_sql(n: int) -> str:

@@ -179,28 +179,11 @@ def register_tool_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the deployable catalogue tools and call them from SQL over
     every trace answer: one row per (trace, registered tool)."""
     report = reg.register_tool_functions(spark, read_table(spark, data_dir, "tool_catalog"), STAND_IN_TOOLS)
-    registered = [r.tool_name for r in report.filter("registered").collect()]
+    registered = [(r.tool_name, r.function_name) for r in report.filter("registered").collect()]
     traces = load_traces(spark, data_dir).select("trace_id", "response")
     view = f"traces_{new_dir(spark, 'v').rsplit('-', 1)[1]}"
     traces.createOrReplaceTempView(view)
     if not registered:
         return spark.createDataFrame([], "trace_id string, tool_name string, output string")
-    parts = [f"SELECT trace_id, '{n}' AS tool_name, `{n}`(response) AS output FROM {view}" for n in registered]
+    parts = [f"SELECT trace_id, '{t}' AS tool_name, `{f}`(response) AS output FROM {view}" for t, f in registered]
     return spark.sql(" UNION ALL ".join(parts))
-
-
-# SQL twins (DuckDB) of the record queries, over the tables as views.
-
-TO_EVAL_RECORDS_SQL = """
-SELECT {'question': request} AS inputs, {'expected_response': expected_response} AS expectations, doc_url, topic
-FROM eval_seed
-"""
-
-MERGE_EVAL_RECORDS_SQL = """
-WITH incoming AS (SELECT request AS question, max(expected_response) AS answer FROM eval_seed GROUP BY request),
-selected AS (SELECT * FROM incoming ORDER BY question LIMIT 100)
-SELECT inputs, expectations FROM golden_set g
-WHERE NOT EXISTS (SELECT 1 FROM selected s WHERE s.question = g.inputs.question)
-UNION ALL
-SELECT {'question': question} AS inputs, {'expected_response': answer} AS expectations FROM selected
-"""

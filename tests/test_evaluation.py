@@ -70,15 +70,17 @@ def test_apply_prompt_and_tool_functions(spark):
         [("summarize", "d", True), ("translate", "d", True), ("execute_python_code", "d", True), ("vector_search_retriever", "d", False)],
         "tool_name string, tool_description string, deploy boolean",
     )
-    report = {r.tool_name: (r.registered, r.kind, r.reason) for r in reg.register_tool_functions(spark, tools, eplan.STAND_IN_TOOLS).collect()}
+    report = {r.tool_name: (r.registered, r.function_name, r.kind, r.reason) for r in reg.register_tool_functions(spark, tools, eplan.STAND_IN_TOOLS).collect()}
     assert report == {
-        "execute_python_code": (False, None, "no implementation"),
-        "summarize": (True, "sql", None),
-        "translate": (True, "python", None),
-        "vector_search_retriever": (False, None, "not deployable"),
+        "execute_python_code": (False, None, None, "no implementation"),
+        "summarize": (True, "summarize", "sql", None),
+        "translate": (True, "tool_translate", "python", None),
+        "vector_search_retriever": (False, None, None, "not deployable"),
     }
-    row = spark.sql("SELECT summarize('a b c') AS s, translate('hola') AS t").collect()[0]
-    assert row.s == "a b c" and row.t == "[es] hola"
+    row = spark.sql("SELECT summarize('a b c') AS s, tool_translate('hola') AS t, translate('abc', 'a', 'x') AS b").collect()[0]
+    assert row.s == "a b c" and row.t == "[es] hola" and row.b == "xbc"
+    again = {r.tool_name: r.function_name for r in reg.register_tool_functions(spark, tools, eplan.STAND_IN_TOOLS).collect()}
+    assert again["summarize"] == "summarize" and again["translate"] == "tool_translate"
 
 
 def test_assemble_responses(spark):
