@@ -47,7 +47,7 @@ def test_stream_flatten_equals_batch_with_restart(spark, sf0001):
 def test_stream_new_messages_equals_batch(spark, sf001):
     src = tempfile.mkdtemp(prefix="stream-log-")
     out = tempfile.mkdtemp(prefix="stream-out-")
-    _split(f"{sf001}/message_log.parquet", 4, src, sort_by=[("emitted_at", "ascending")])
+    _split(f"{sf001}/message_log.parquet", 4, src)
     log_schema = spark.read.parquet(f"{sf001}/message_log.parquet").schema
     requests = spark.read.parquet(f"{sf001}/agent_requests.parquet")
     got = sm.new_messages_from_stream(spark, src, log_schema, requests, f"{out}/sink", f"{out}/ckpt", 1)
@@ -68,3 +68,29 @@ def test_stream_thread_history_equals_batch(spark, sf0001):
     log = spark.read.parquet(f"{sf0001}/message_log.parquet")
     want = ms.thread_history(requests, ms.new_messages(log, requests))
     assert _multiset(got) == _multiset(want)
+
+
+def test_message_streams_resume_from_checkpoint(spark, sf0001):
+    req_dir = tempfile.mkdtemp(prefix="stream-req-")
+    log_dir = tempfile.mkdtemp(prefix="stream-log-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    reqs = pq.read_table(f"{sf0001}/agent_requests.parquet").sort_by([("received_at", "ascending")])
+    # the log keeps its file order: an item is emitted when first seen
+    log = pq.read_table(f"{sf0001}/message_log.parquet")
+    rs = spark.read.parquet(f"{sf0001}/agent_requests.parquet").schema
+    ls = spark.read.parquet(f"{sf0001}/message_log.parquet").schema
+    requests = spark.read.parquet(f"{sf0001}/agent_requests.parquet")
+    half_r, half_l = reqs.num_rows // 2, log.num_rows // 2
+    pq.write_table(reqs.slice(0, half_r), os.path.join(req_dir, "a.parquet"))
+    pq.write_table(log.slice(0, half_l), os.path.join(log_dir, "a.parquet"))
+    sm.thread_history_from_streams(spark, req_dir, rs, log_dir, ls, f"{out}/threads", 1)
+    sm.new_messages_from_stream(spark, log_dir, ls, requests, f"{out}/new/sink", f"{out}/new/ckpt", 1)
+    # the rest arrives after a stop; both jobs resume from their checkpoints
+    pq.write_table(reqs.slice(half_r), os.path.join(req_dir, "b.parquet"))
+    pq.write_table(log.slice(half_l), os.path.join(log_dir, "b.parquet"))
+    threads = sm.thread_history_from_streams(spark, req_dir, rs, log_dir, ls, f"{out}/threads", 1)
+    new = sm.new_messages_from_stream(spark, log_dir, ls, requests, f"{out}/new/sink", f"{out}/new/ckpt", 1)
+    full_log = spark.read.parquet(f"{sf0001}/message_log.parquet")
+    want_new = ms.new_messages(full_log, requests)
+    assert _multiset(new) == _multiset(want_new)
+    assert _multiset(threads) == _multiset(ms.thread_history(requests, want_new))
