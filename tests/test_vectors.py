@@ -113,3 +113,13 @@ def test_index_coverage_adds_up_to_status(spark):
     index = ix.build_index(old, emb)
     cov = {r.url: (r.n_source, r.n_indexed, r.n_missing, r.n_stale, r.n_orphan, r.in_sync) for r in ix.index_coverage(index, new, emb.model_id).collect()}
     assert cov == {"u": (2, 2, 0, 1, 0, False), "v": (0, 1, 0, 0, 1, False), "w": (1, 0, 1, 0, 0, False)}
+
+
+def test_kmeans_many_dimensions(spark):
+    rng = np.random.default_rng(3)
+    centers = rng.normal(size=(3, 300))
+    rows = [(i, [float(x) for x in centers[i % 3] + 0.01 * rng.normal(size=300)]) for i in range(60)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    C, counts, _ = vx.kmeans_centroids(df, "embedding", 3, 20, 0)
+    assert sorted(counts.tolist()) == [20, 20, 20]
+    assert C.shape == (3, 300) and np.allclose(np.linalg.norm(C, axis=1), 1)
