@@ -18,9 +18,11 @@ write and any display never fetch again.
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -59,11 +61,27 @@ class RecordedResponses:
         )
 
 
+class HostGate:
+    """At most ``limit`` requests in flight per host within one task."""
+
+    def __init__(self, limit: int):
+        self.limit = limit
+        self._lock = threading.Lock()
+        self._gates: dict[str, threading.Semaphore] = {}
+
+    def __call__(self, url: str):
+        host = urlsplit(url).netloc.lower()
+        with self._lock:
+            gate = self._gates.setdefault(host, threading.BoundedSemaphore(self.limit))
+        return gate
+
+
 class HttpFetcher:
     """Real HTTP GETs, bounded per task.
 
     ``partitions`` tasks fetch concurrently, each with at most ``threads``
-    requests in flight, so total concurrency is ``partitions * threads``.
+    requests in flight (and at most ``per_host`` to any one host), so total
+    concurrency is ``partitions * threads``.
     ``get`` may be injected (a callable ``(url, timeout) -> (status, body)``);
     by default it uses ``requests`` with one session per task.
     """
@@ -77,9 +95,11 @@ class HttpFetcher:
         backoff: float = 3.0,
         retry_statuses: tuple[int, ...] = (429,),
         get: Callable[[str, float], tuple[int, str | None]] | None = None,
+        per_host: int | None = 8,
     ):
         if timeout is None or timeout <= 0:
             raise ValueError("a positive request timeout is required")
+        self.per_host = per_host
         self.partitions = partitions
         self.threads = threads
         self.timeout = timeout
@@ -101,7 +121,10 @@ class HttpFetcher:
 
         return get
 
-    def fetch_one(self, get, url: str) -> tuple[int, int | None, str | None]:
+    def fetch_one(self, get, url: str, gate=None) -> tuple[int, int | None, str | None]:
+        if gate is not None:
+            with gate(url):
+                return self.fetch_one(get, url)
         attempts = 0
         status: int | None = None
         body: str | None = None
@@ -122,9 +145,10 @@ class HttpFetcher:
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             get = fetcher._getter()
+            gate = HostGate(fetcher.per_host) if fetcher.per_host else None
             with ThreadPoolExecutor(max_workers=fetcher.threads) as pool:
                 for pdf in batches:
-                    res = list(pool.map(lambda u: fetcher.fetch_one(get, u), pdf["url"].tolist()))
+                    res = list(pool.map(lambda u: fetcher.fetch_one(get, u, gate), pdf["url"].tolist()))
                     yield pd.DataFrame(
                         {
                             "url": pdf["url"].tolist(),

@@ -101,3 +101,31 @@ def test_ingest_corpus_job(spark):
     with pytest.raises(plan.NoDocuments):
         plan.ingest_corpus_job(sitemaps.filter("sitemap_id = 2"), ing.crawl_fetcher(_fetches(spark), 4), empty_target, 4)
     assert not empty_target.exists()
+
+
+def test_host_gate_caps_requests_per_host():
+    import threading
+    import time as _time
+
+    from ragloom.sources.fetch import HostGate
+
+    live, peak, lock = {}, {}, threading.Lock()
+
+    def get(url, timeout):
+        host = url.split("/")[2]
+        with lock:
+            live[host] = live.get(host, 0) + 1
+            peak[host] = max(peak.get(host, 0), live[host])
+        _time.sleep(0.01)
+        with lock:
+            live[host] -= 1
+        return 200, "ok"
+
+    f = HttpFetcher(threads=16, timeout=1.0, get=get, per_host=2)
+    gate = HostGate(2)
+    from concurrent.futures import ThreadPoolExecutor
+
+    urls = [f"http://h{i % 2}.example/p{i}" for i in range(40)]
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda u: f.fetch_one(get, u, gate), urls))
+    assert max(peak.values()) <= 2
