@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,18 +35,60 @@ def overlap_share(probe: Column, target: Column) -> Column:
     return F.when(n > 0, F.size(F.array_intersect(p, words(target))) / n)
 
 
-def overlap_judge(threshold: float = 0.3, what: str = "question words") -> Callable[[Column, Column], Column]:
+class OverlapJudge:
     """Stand-in judge: true when at least ``threshold`` of the distinct words
-    of the first text occur in the second."""
-
-    def judge(probe: Column, target: Column) -> Column:
-        share = overlap_share(probe, target)
+    of the first text occur in the second.
+
+    Called on two columns it judges row by row. ``against_union`` judges each
+    probe against all target rows sharing its key at once; the distinct words
+    of texts joined together are the union of the words of each, so it gives
+    the same verdict as judging against the joined text while never building
+    that text: target words are deduplicated per (key, word) with a map-side
+    partial step and matched by a join spread over words, so one key holding
+    a large share of the targets is split across tasks.
+    """
+
+    def __init__(self, threshold: float = 0.3, what: str = "question words"):
+        self.threshold = threshold
+        self.what = what
+
+    def _verdict(self, share: Column) -> Column:
         return F.struct(
-            (share >= F.lit(threshold)).alias("value"),
-            F.format_string(f"%.2f of the {what} found (threshold {threshold:.2f})", F.coalesce(share, F.lit(0.0))).alias("rationale"),
+            (share >= F.lit(self.threshold)).alias("value"),
+            F.format_string(
+                f"%.2f of the {self.what} found (threshold {self.threshold:.2f})", F.coalesce(share, F.lit(0.0))
+            ).alias("rationale"),
+        )
+
+    def __call__(self, probe: Column, target: Column) -> Column:
+        return self._verdict(overlap_share(probe, target))
+
+    def against_union(self, probes: DataFrame, targets: DataFrame, key: str, probe: str, target: str) -> DataFrame:
+        """``probes`` with ``_verdict`` (the judge's struct) and ``_has_target``
+        (true when any target row shares the key; null otherwise)."""
+        ph = F.xxhash64(F.col(probe))
+        target_words = targets.select(key, F.explode(words(F.col(target))).alias("_w")).distinct()
+        probe_words = probes.select(key, ph.alias("_ph"), F.explode(words(F.col(probe))).alias("_w")).distinct()
+        found = (
+            probe_words.join(target_words, [key, "_w"], "left_semi")
+            .groupBy(key, "_ph")
+            .agg(F.count(F.lit(1)).alias("_found"))
         )
+        present = targets.select(key).distinct().withColumn("_has_target", F.lit(True))
+        n = F.size(words(F.col(probe)))
+        share = F.when(n > 0, F.coalesce(F.col("_found"), F.lit(0)) / n)
+        return (
+            probes.withColumn("_ph", ph)
+            .join(found, [key, "_ph"], "left")
+            .join(present, key, "left")
+            .withColumn("_verdict", self._verdict(share))
+            .drop("_ph", "_found")
+        )
+
 
-    return judge
+def overlap_judge(threshold: float = 0.3, what: str = "question words") -> OverlapJudge:
+    """The word-overlap stand-in judge (see ``OverlapJudge``)."""
+    return OverlapJudge(threshold, what)
 
 
 def batch_judge(fn: Callable[[pd.Series, pd.Series], tuple[pd.Series, pd.Series]]):

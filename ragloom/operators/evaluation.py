@@ -158,19 +158,27 @@ def retrieval_relevance(hits: DataFrame, judge, question: str = "query", text: s
 def retrieval_groundedness(responses: DataFrame, hits: DataFrame, judge, text: str = "content") -> DataFrame:
     """Whether each response is supported by the text its retriever returned.
 
-    The retrieved chunks of a trace are joined in rank order (a trace holds a
-    handful, so the list is bounded) and judged against the response.
-    Traces without retrieved text get a null verdict.
+    The response is judged against its trace's retrieved chunks joined in
+    rank order. Judges that can score against a set of texts directly
+    (``against_union``) never gather a trace's chunks into one row, so a
+    trace with very many retrieved chunks stays spread over tasks; any other
+    judge gets the joined text. Traces without retrieved text get a null
+    verdict.
     """
-    context = hits.groupBy("trace_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", text))), lambda s: s[text]), "\n").alias("_ctx")
-    )
-    j = responses.select("trace_id", "response").join(context, "trace_id", "left")
-    v = judge(F.col("response"), F.col("_ctx"))
+    r = responses.select("trace_id", "response")
+    if hasattr(judge, "against_union"):
+        j = judge.against_union(r, hits.select("trace_id", F.col(text).alias("_t")), "trace_id", "response", "_t")
+        has, v = F.col("_has_target").isNotNull(), F.col("_verdict")
+    else:
+        context = hits.groupBy("trace_id").agg(
+            F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", text))), lambda s: s[text]), "\n").alias("_ctx")
+        )
+        j = r.join(context, "trace_id", "left")
+        has, v = F.col("_ctx").isNotNull(), judge(F.col("response"), F.col("_ctx"))
     return j.select(
         "trace_id",
-        F.when(F.col("_ctx").isNotNull(), v["value"]).alias("grounded"),
-        F.when(F.col("_ctx").isNotNull(), v["rationale"]).otherwise(F.lit("no retrieved text")).alias("rationale"),
+        F.when(has, v["value"]).alias("grounded"),
+        F.when(has, v["rationale"]).otherwise(F.lit("no retrieved text")).alias("rationale"),
     )
 
 

@@ -47,6 +47,42 @@ def test_overlap_judge_and_scorers(spark):
     assert m == {"retrieval_relevance": (2, 0, 0.5), "retrieval_groundedness": (2, 1, 1.0)}
 
 
+def test_groundedness_word_join_matches_joined_text(spark):
+    # Made-up traces: one hot trace with many chunks, a duplicated trace with two
+    # different answers, null and empty texts, a null key and a trace without hits.
+    hot = [("hot", i, "q", f"chunk {i} mentions index number{i % 7}") for i in range(300)]
+    hits = spark.createDataFrame(
+        hot
+        + [
+            ("dup", 1, "q", "alpha beta gamma"),
+            ("dup", 2, "q", None),
+            ("nulltext", 1, "q", None),
+            (None, 1, "q", "alpha beta"),
+        ],
+        "trace_id string, rank int, query string, content string",
+    )
+    responses = spark.createDataFrame(
+        [
+            ("hot", "the index number3 mentions chunk"),
+            ("hot", "nothing here matches"),
+            ("dup", "alpha beta delta"),
+            ("dup", "alpha beta delta"),
+            ("nulltext", "anything"),
+            ("nohits", "alpha"),
+            ("empty", ""),
+            ("dup", None),
+            (None, "alpha beta"),
+        ],
+        "trace_id string, response string",
+    )
+    judge = overlap_judge(0.5, "answer words")
+    fast = ev.retrieval_groundedness(responses, hits, judge).collect()
+    slow = ev.retrieval_groundedness(responses, hits, lambda a, b: judge(a, b)).collect()
+    key = lambda r: (str(r.trace_id), str(r.grounded), r.rationale)
+    assert sorted(map(key, fast)) == sorted(map(key, slow))
+    assert len(fast) == responses.count()
+
+
 def test_batch_predict_calls_model_once_per_record(spark):
     calls = spark.sparkContext.accumulator(0)
 
