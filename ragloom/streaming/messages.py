@@ -9,7 +9,8 @@ stays bounded by the watermark.
 ``start_thread_history`` reads requests and message events as two streams.
 Input messages come straight from the request rows; produced messages are
 joined to their request with a stream-stream join (the request gives the
-thread and the position in thread order). Each micro-batch appends its
+thread and the position in thread order); with ``max_request_time`` the join
+is bounded in event time and its state expires behind the watermark. Each micro-batch appends its
 message writes to a contributions table and then rewrites the history of
 every thread it touched from all of that thread's writes, with the same
 reducer and skew-safe numbering as the batch ``thread_history``. The latest
@@ -126,10 +127,22 @@ def _request_side(requests: DataFrame) -> DataFrame:
     )
 
 
-def thread_contributions_stream(requests: DataFrame, events: DataFrame) -> DataFrame:
+def thread_contributions_stream(requests: DataFrame, events: DataFrame, max_request_time: str | None = None) -> DataFrame:
     """Every message write as a row: input messages (kind 0, idx = position)
     and produced-item events (kind 1, idx = seq), each with its thread and
-    its request's arrival time."""
+    its request's arrival time.
+
+    Without ``max_request_time`` the join keeps every request and event in
+    state, so any event finds its request however late it comes. Given a
+    bound such as ``"5 minutes"`` (how far an event's ``emitted_at`` may lie
+    from its request's ``received_at``, either way, clock skew included),
+    both streams get that watermark and the join a matching time range, so
+    Spark drops join state once the watermark passes it; events outside the
+    bound, or arriving behind the watermark, are not joined.
+    """
+    if max_request_time is not None:
+        requests = requests.withWatermark("received_at", max_request_time)
+        events = events.withWatermark("emitted_at", max_request_time)
     req = _request_side(requests)
     inputs = req.select(
         "thread_id", "request_id", "received_at", F.posexplode("_input").alias("idx", "m")
@@ -151,7 +164,11 @@ def thread_contributions_stream(requests: DataFrame, events: DataFrame) -> DataF
         "thread_id",
         F.transform("_input", lambda m: m["id"]).alias("_ids"),
     )
-    produced = done.join(r, F.col("e.request_id") == F.col("_rid")).filter(
+    on = F.col("e.request_id") == F.col("_rid")
+    if max_request_time is not None:
+        bound = F.expr(f"INTERVAL {max_request_time}")
+        on = on & F.col("e.emitted_at").between(F.col("received_at") - bound, F.col("received_at") + bound)
+    produced = done.join(r, on).filter(
         ~F.coalesce(F.array_contains("_ids", F.col("e.item_id")), F.lit(False))
     ).select(
         "thread_id",
@@ -211,10 +228,11 @@ def start_thread_history(
     history_sink: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    max_request_time: str | None = None,
 ):
     requests = file_stream(spark, requests_path, requests_schema, max_files_per_trigger)
     events = file_stream(spark, log_path, log_schema, max_files_per_trigger)
-    contrib = thread_contributions_stream(requests, events)
+    contrib = thread_contributions_stream(requests, events, max_request_time)
     return (
         contrib.writeStream.foreachBatch(_history_writer(contrib_sink, history_sink))
         .option("checkpointLocation", checkpoint)
@@ -238,6 +256,7 @@ def thread_history_from_streams(
     log_schema,
     out_dir: str,
     max_files_per_trigger: int | None = None,
+    max_request_time: str | None = None,
 ) -> DataFrame:
     q = start_thread_history(
         spark,
@@ -249,6 +268,7 @@ def thread_history_from_streams(
         f"{out_dir}/history",
         f"{out_dir}/checkpoint",
         max_files_per_trigger,
+        max_request_time,
     )
     run_available(q)
     return latest_histories(spark, f"{out_dir}/history")

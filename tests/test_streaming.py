@@ -68,6 +68,10 @@ def test_stream_thread_history_equals_batch(spark, sf0001):
     log = spark.read.parquet(f"{sf0001}/message_log.parquet")
     want = ms.thread_history(requests, ms.new_messages(log, requests))
     assert _multiset(got) == _multiset(want)
+    # events lie within a minute of their request, so the time-bounded join,
+    # whose state expires behind the watermark, gives the same histories
+    bounded = sm.thread_history_from_streams(spark, req_dir, rs, log_dir, ls, tempfile.mkdtemp(prefix="stream-out-"), 1, "1 minute")
+    assert _multiset(bounded) == _multiset(want)
 
 
 def test_message_streams_resume_from_checkpoint(spark, sf0001):
