@@ -48,28 +48,47 @@ _SEEN = T.StructType([T.StructField("seen", T.ArrayType(T.StringType())), T.Stru
 DEDUP_DELAY_MS = 10 * 60 * 1000
 
 
+def _order_keys(s: pd.Series) -> list:
+    """Sort keys of a column with nulls last, as plain Python values."""
+    values = s.to_numpy()
+    if values.dtype.kind == "M":
+        values = values.view("int64")
+    return [(1, 0) if na else (0, v) for na, v in zip(s.isna().tolist(), values.tolist())]
+
+
 def _first_events(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per request: emit each item's lowest-seq event of this batch unless the
     item was emitted before; remember emitted ids until the watermark passes
-    the request's last event by the dedup delay."""
+    the request's last event by the dedup delay.
+
+    A request holds a handful of events per batch, so the choice runs over
+    plain lists; pandas' per-call cost would dominate at this size.
+    """
     cols = [f.name for f in NEW_MESSAGES.fields]
     if state.hasTimedOut:
         state.remove()
         return
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    if rows.empty:
+    parts = [p for p in pdfs if len(p)]
+    if not parts:
         return
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     seen = set(state.get[0]) if state.exists else set()
     last_ms = state.get[1] if state.exists else 0
-    rows = rows.sort_values(["item_id", "seq", "emitted_at", "event_id"], kind="stable")
-    first = rows.drop_duplicates("item_id", keep="first")
-    new = first[~first["item_id"].isin(seen)]
-    batch_ms = int(pd.Timestamp(rows["emitted_at"].max()).value // 1_000_000)
-    last_ms = max(last_ms, batch_ms)
-    state.update((sorted(seen | set(new["item_id"])), last_ms))
+    # lowest (seq, emitted_at, event_id, position) per item, nulls last
+    best: dict = {}
+    order = zip(_order_keys(rows["seq"]), _order_keys(rows["emitted_at"]), _order_keys(rows["event_id"]), range(len(rows)))
+    for item, k in zip(rows["item_id"].tolist(), order):
+        if item not in seen and (item not in best or k < best[item]):
+            best[item] = k
+    stamps = rows["emitted_at"].dropna()
+    if len(stamps):
+        last_ms = max(last_ms, int(stamps.max().value // 1_000_000))
+    emitted = seen | set(best)
+    state.update((sorted(i for i in emitted if i is not None) + ([None] if None in emitted else []), last_ms))
     state.setTimeoutTimestamp(max(last_ms + DEDUP_DELAY_MS, state.getCurrentWatermarkMs() + 1))
-    if not new.empty:
-        yield new.sort_values("seq")[cols]
+    if best:
+        picked = [k[3] for k in sorted(best.values(), key=lambda k: (k[0], k[3]))]
+        yield rows.iloc[picked][cols]
 
 
 def new_messages_stream(events: DataFrame, requests: DataFrame, delay: str = "10 minutes") -> DataFrame:
