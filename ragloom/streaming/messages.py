@@ -10,10 +10,12 @@ stays bounded by the watermark.
 Input messages come straight from the request rows; produced messages are
 joined to their request with a stream-stream join (the request gives the
 thread and the position in thread order); with ``max_request_time`` the join
-is bounded in event time and its state expires behind the watermark. Each micro-batch appends its
-message writes to a contributions table and then rewrites the history of
-every thread it touched from all of that thread's writes, with the same
-reducer and skew-safe numbering as the batch ``thread_history``. The latest
+is bounded in event time and its state expires behind the watermark. Each
+micro-batch appends its message writes to a contributions table, partitioned
+by a hash bucket of the thread so that later batches read only the buckets
+they touch, and then rewrites the history of every thread it touched from all
+of that thread's writes, with the same reducer and skew-safe numbering as the
+batch ``thread_history``. The latest
 history of a thread is the one from its newest batch.
 """
 
@@ -225,12 +227,30 @@ def history_from_contributions(contrib: DataFrame) -> DataFrame:
     return ms.number_within_groups(msgs, "thread_id", "first_k", "pos").select(*[f.name for f in HISTORY.fields])
 
 
-def _history_writer(contrib_sink: str, history_sink: str):
+THREAD_BUCKET = "thread_bucket"
+
+
+def _history_writer(contrib_sink: str, history_sink: str, buckets: int):
+    """foreachBatch function: store the batch's message writes partitioned by
+    thread bucket, then rebuild the threads it touched from all their writes
+    so far. The rebuild reads only the touched buckets, and the touched
+    threads come from the stored writes, so the batch is computed once."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{contrib_sink}/{BATCH}={batch_id}")
-        touched = batch.select("thread_id").distinct()
-        upto = spark.read.parquet(contrib_sink).filter(F.col(BATCH) <= batch_id).drop(BATCH)
+        batch_dir = f"{contrib_sink}/{BATCH}={batch_id}"
+        bucket = F.pmod(F.xxhash64("thread_id"), F.lit(buckets))
+        batch.withColumn(THREAD_BUCKET, bucket).write.mode("overwrite").partitionBy(THREAD_BUCKET).parquet(batch_dir)
+        stored = T.StructType(batch.schema.fields + [T.StructField(THREAD_BUCKET, T.LongType())])
+        written = spark.read.schema(stored).parquet(batch_dir)
+        # at most ``buckets`` values
+        hit = [r[0] for r in written.select(THREAD_BUCKET).distinct().collect()]
+        touched = written.select("thread_id").distinct()
+        upto = (
+            spark.read.parquet(contrib_sink)
+            .filter((F.col(BATCH) <= batch_id) & F.col(THREAD_BUCKET).isin(hit))
+            .drop(BATCH, THREAD_BUCKET)
+        )
         mine = upto.join(touched, "thread_id", "left_semi")
         history_from_contributions(mine).write.mode("overwrite").parquet(f"{history_sink}/{BATCH}={batch_id}")
 
@@ -248,12 +268,13 @@ def start_thread_history(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     max_request_time: str | None = None,
+    thread_buckets: int = 64,
 ):
     requests = file_stream(spark, requests_path, requests_schema, max_files_per_trigger)
     events = file_stream(spark, log_path, log_schema, max_files_per_trigger)
     contrib = thread_contributions_stream(requests, events, max_request_time)
     return (
-        contrib.writeStream.foreachBatch(_history_writer(contrib_sink, history_sink))
+        contrib.writeStream.foreachBatch(_history_writer(contrib_sink, history_sink, thread_buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
