@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ragloom.llm.native import let, lower_ascii, shingle_hashes, split_words
+from ragloom.sources.store import materialize
 
 SHINGLE = 5
 RADIUS = 11
 #: First bit and width of the six blocks of a fingerprint.
 BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
-#: Benchmark shingles that may be sent to every executor; more are joined by a shuffle.
+#: Shingles or windows that may be sent to every executor; more are joined by a shuffle.
 SMALL_TABLE = 1_000_000
 
 
@@ -92,20 +93,38 @@ def benchmark_matches(
     )
     if places.count() <= SMALL_TABLE:
         places = F.broadcast(places)
-    shingles = (
-        docs.select(F.col(doc_id).alias("doc_id"), words_of(F.col(text)).alias("words"))
-        .withColumn("shingles", shingle_hashes(F.col("words"), SHINGLE))
-        .select("doc_id", "words", F.posexplode("shingles").alias("pos", "shingle"))
+    texts = docs.select(
+        F.col(doc_id).alias("doc_id"),
+        F.xxhash64(text).alias("version"),  # tells apart texts that share an id
+        F.col(text).alias("text"),
+    )
+    shingles = texts.select(
+        "doc_id", "version", F.posexplode(shingle_hashes(words_of(F.col("text")), SHINGLE)).alias("pos", "shingle")
     )
     start = F.greatest(F.col("pos") - F.col("at"), F.lit(0))
-    windows = (
+    spots = materialize(
         shingles.join(places, "shingle")
-        .select(
-            "doc_id",
-            start.alias("first_word"),
-            "n_words",
-            F.expr("slice(words, greatest(pos - at, 0) + 1, n_words)").alias("window"),
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set(F.struct(start.alias("first_word"), "n_words")).alias("spots")),
+        "shared-shingles",
+    )
+    if (spots.agg(F.sum(F.size("spots"))).first()[0] or 0) <= SMALL_TABLE:
+        spots = F.broadcast(spots)
+
+    def windows_of(words: Column) -> Column:
+        return F.transform(
+            "spots",
+            lambda s: F.struct(
+                s["first_word"].alias("first_word"),
+                s["n_words"].alias("n_words"),
+                F.slice(words, s["first_word"] + 1, s["n_words"]).alias("window"),
+            ),
         )
+
+    windows = (
+        texts.join(spots, ["doc_id", "version"])
+        .select("doc_id", F.explode(let(words_of(F.col("text")), windows_of)).alias("w"))
+        .select("doc_id", "w.*")
         .distinct()
         .withColumn("fp", simhash_of(F.col("window")))
     )
