@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ragloom.llm.native import labelled_sample
 from ragloom.sources.store import ship_package
 
 #: First code points of Unicode ranges and the script that their letters belong to.
@@ -73,23 +74,22 @@ class LanguageModel:
     scripts: dict[str, tuple[bool, ...]]  # which languages use a script
 
 
-def fit_language_model(
-    labelled: DataFrame, text: str = "text", language: str = "lang", rows_per_language: int = 1000
-) -> LanguageModel:
+def fit_language_model(texts: DataFrame, labels: DataFrame, rows_per_language: int = 1000) -> LanguageModel:
     """Count letter runs in at most ``rows_per_language`` texts of each language.
 
-    Takes the texts with the smallest hash, so a rerun picks the same. Rows
-    without a text or language are left out.
+    ``texts`` has columns ``id, text`` and ``labels`` has ``id, language``. Nulls
+    are left out.
     """
-    known = labelled.select(F.col(text).alias("t"), F.col(language).alias("y")).dropna()
-    languages = sorted(r["y"] for r in known.select("y").distinct().collect())
+    found: dict[str, list[str]] = defaultdict(list)
+    for r in labelled_sample(texts, labels, rows_per_language).collect():
+        found[r["label"]].append(r["text"])
+    languages = sorted(found)
     counts: list[Counter] = []
     scripts: dict[str, list[bool]] = defaultdict(lambda: [False] * len(languages))
     for i, name in enumerate(languages):
-        rows = known.filter(F.col("y") == name).orderBy(F.xxhash64("t"), "t").limit(rows_per_language)
         words: Counter = Counter()
-        for r in rows.collect():
-            words.update(r["t"].lower().split())
+        for text in found[name]:
+            words.update(text.lower().split())
         runs: Counter = Counter()
         letters: Counter = Counter()
         for raw, n in words.items():

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -39,3 +40,22 @@ def shingle_hashes(words: Column, k: int) -> Column:
         return F.slice(each, 1, F.greatest(F.size(ws) - (k - 1), F.lit(0)))
 
     return let(words, hashes)
+
+
+def labelled_sample(texts: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """``text, label`` of at most ``per_label`` ids of each label.
+
+    ``texts`` has columns ``id, text`` and ``labels`` has ``id, label``, each in
+    that order. Takes the ids with the smallest hash, so a rerun picks the same
+    ones, and chooses them before any text is read.
+    """
+    ids = labels.toDF("id", "label").dropna().distinct()
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
+    chosen = ids.withColumn("place", place).filter(F.col("place") <= per_label).drop("place")
+    return (
+        texts.toDF("id", "text")
+        .filter(F.col("text").isNotNull())
+        .join(F.broadcast(chosen), "id")  # per_label rows of each label
+        .orderBy("id", "text")
+        .select("text", "label")
+    )

@@ -259,7 +259,7 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarray]:
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a written table of pieces.
+    """Add ``sequence_id`` and ``offset`` to a table of pieces with a ``length``.
 
     Pieces are numbered per length without bringing a length together: every
     input partition numbers its own and starts after those before it. Only
@@ -267,8 +267,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     ship_package(spark)
-    count = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    places = spark.sparkContext.broadcast(_places(plan_sequences(count, capacity)))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -282,6 +280,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     part = pieces.withColumn("part", F.spark_partition_id())
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in part.schema)
     numbered = materialize(part.mapInArrow(number, f"{kinds}, local long"), "numbered-pieces")
+    count = {r["length"]: r["count"] for r in numbered.groupBy("length").count().collect()}
+    places = spark.sparkContext.broadcast(_places(plan_sequences(count, capacity)))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     base = materialize(
         numbered.groupBy("length", "part")

@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ragloom.llm.native import labelled_sample
 from ragloom.sources.store import ship_package
 
 #: Bytes compressed at a time: a dictionary helps most at the start of its
@@ -90,32 +91,22 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[flo
 
 
 def fit_quality_model(
-    labelled: DataFrame,
-    text: str = "text",
-    label: str = "quality",
-    rows_per_class: int = 2000,
-    dictionary_bytes: int = 1 << 19,
+    texts: DataFrame, labels: DataFrame, rows_per_class: int = 2000, dictionary_bytes: int = 1 << 19
 ) -> QualityModel:
     """Learn from at most ``rows_per_class`` labelled texts of each class.
 
-    The sample is the rows with the smallest hash of their text, so a rerun
-    picks the same ones. Half of it fills the dictionaries, the other half
-    fits the curve, weighted to the classes' true shares. Rows without a text
-    or label are left out. With one class only, every text gets that class's
-    smoothed share.
+    ``texts`` has columns ``id, text`` and ``labels`` has ``id, label``, where 1
+    is good and 0 bad. Half of the sample fills the dictionaries, the other
+    half fits the curve, weighted to the classes' true shares. Nulls are left
+    out. With one class only, every text gets that class's smoothed share.
     """
-    known = labelled.select(F.col(text).alias("t"), F.col(label).cast("int").alias("y")).filter(
-        "t is not null and y in (0, 1)"
-    )
-    counts = {r["y"]: r["count"] for r in known.groupBy("y").count().collect()}
-    fill: dict[int, list[str]] = {}
-    rest: dict[int, list[str]] = {}
-    for y in (0, 1):
-        rows = (
-            known.filter(F.col("y") == y).orderBy(F.xxhash64("t"), "t").limit(rows_per_class).collect()
-        )
-        texts = [r["t"] for r in rows]
-        fill[y], rest[y] = texts[::2], texts[1::2]
+    known = labels.toDF("id", "label").filter("label in (0, 1)")
+    counts = {int(r["label"]): r["count"] for r in known.groupBy("label").count().collect()}
+    found: dict[int, list[str]] = {0: [], 1: []}
+    for r in labelled_sample(texts, known, rows_per_class).collect():
+        found[int(r["label"])].append(r["text"])
+    fill = {y: t[::2] for y, t in found.items()}
+    rest = {y: t[1::2] for y, t in found.items()}
     good, bad = (_dictionary(fill[y], dictionary_bytes) for y in (1, 0))
     share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     if not rest[0] or not rest[1]:

@@ -20,7 +20,6 @@ from ragloom.llm.quality_classifier import QualityModel, fit_quality_model, qual
 from ragloom.llm.quality_rules import judge_documents
 from ragloom.llm.repeated_text import remove_repeated_text
 from ragloom.llm.url_reputation import judge_urls
-from ragloom.sources.store import materialize
 from ragloom.sources.tables import read_table
 
 #: A text is predicted to be good from this probability on.
@@ -47,8 +46,8 @@ def tokenizer_file() -> str:
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Learned from labelled documents outside the held-out fold."""
-    learn = labels.filter((fold("doc_id", 4) != 2) & F.col("quality").isNotNull()).select("doc_id", "quality")
-    return fit_quality_model(documents.select("doc_id", "text").join(learn, "doc_id"))
+    learn = labels.filter(fold("doc_id", 4) != 2).select("doc_id", "quality")
+    return fit_quality_model(documents.select("doc_id", "text"), learn)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +69,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each tokenized piece of a document lies in the training sequences."""
     docs = read_table(spark, data_dir, "documents")
     pieces = tokenized_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS)
-    written = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
-    return pack(written, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +103,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main language of each document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    model = fit_language_model(docs.filter(fold("doc_id", 4) != 2))
+    learn = docs.filter(fold("doc_id", 4) != 2).select("doc_id", "lang")
+    model = fit_language_model(docs.select("doc_id", "text"), learn)
     return docs.select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), language_spans(docs, model).alias("found")
     ).select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")

@@ -191,8 +191,9 @@ def test_languages_and_mixed_text(spark):
     def text(language, n):
         return " ".join("".join(rng.choices(parts[language], k=3)) for _ in range(n))
 
-    train = spark.createDataFrame([(text(x, 60), x) for x in parts for _ in range(10)], "text string, lang string")
-    model = language_id.fit_language_model(train)
+    rows = [(i, text(x, 60), x) for i, x in enumerate(list(parts) * 10)]
+    train = spark.createDataFrame(rows, "id int, text string, lang string")
+    model = language_id.fit_language_model(train.select("id", "text"), train.select("id", "lang"))
     texts = [text("aa", 30), text("cc", 5), f"{text('aa', 20)} {text('bb', 30)}", None, "12 - 3"]
     frame = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
     got = [r["x"] for r in frame.select("i", language_id.language_spans(frame, model).alias("x")).orderBy("i").collect()]
@@ -203,8 +204,9 @@ def test_languages_and_mixed_text(spark):
 def test_quality_of_unseen_text(spark):
     rng = random.Random(4)
     rows = [(prose(rng, 80) if i % 3 else prose(rng, 80).upper().replace(" ", "!! "), int(i % 3 > 0)) for i in range(240)]
-    frame = spark.createDataFrame([*rows, (None, 1), ("", None)], "text string, quality int")
-    model = quality_classifier.fit_quality_model(frame.limit(150))
+    rows = [(i, *r) for i, r in enumerate([*rows, (None, 1), ("", None)])]
+    frame = spark.createDataFrame(rows, "id int, text string, quality int")
+    model = quality_classifier.fit_quality_model(frame.select("id", "text"), frame.filter("id < 150").select("id", "quality"))
     got = frame.select("text", "quality", quality_classifier.quality_score(frame, model).alias("p")).collect()
     assert all(0 <= r["p"] <= 1 for r in got)
     unseen = [r for r in got[150:] if r["text"]]
@@ -215,7 +217,7 @@ def test_packing_places_every_piece_once(spark):
     rng = random.Random(8)
     rows = [(i, rng.choice([7, 30, 55, 93, 100, rng.randrange(1, 101)])) for i in range(900)]
     pieces = spark.createDataFrame(rows, "doc_id long, length long").repartition(5)
-    places = packing.pack(packing.materialize(pieces, "test"), 100).collect()
+    places = packing.pack(pieces, 100).collect()
     assert len(places) == len(rows)
     used = {}
     for r in places:
@@ -238,6 +240,6 @@ def test_empty_tables(spark, docs):
     assert near_duplicate_groups(none).count() == 0
     assert license_scan.scan_licenses(none).count() == 0
     assert ngram_model.score_texts(none, F.lit(True)).count() == 0
-    model = quality_classifier.fit_quality_model(none.withColumn("quality", F.lit(1)))
+    model = quality_classifier.fit_quality_model(none.select("doc_id", "text"), none.select("doc_id", F.lit(1)))
     assert none.select(quality_classifier.quality_score(none, model)).count() == 0
     assert url_reputation.judge_urls(none.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url")), []).count() == 0
