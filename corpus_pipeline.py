@@ -54,8 +54,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document and their place in the training sequences."""
-    pieces = tokenized_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS)
-    return pack(materialize(pieces, "pieces"), SEQUENCE_TOKENS)
+    return pack(tokenized_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 STAGES = [
