@@ -17,7 +17,7 @@ import xml.etree.ElementTree as ET
 # processing instructions, and ordinary start or end tags.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style)(?![A-Za-z0-9:-])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<!(?!--)[^>]*>"
     r"|<\?[^>]*>"
     r"|<(?P<end>/?)(?P<name>[A-Za-z][A-Za-z0-9:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ragloom.functions.text import md5_id
 from ragloom.operators.curation import eval_record
@@ -95,8 +96,8 @@ def batch_predict(
     """Send every evaluation question to the model once and keep its answer.
 
     Each question becomes a single user message. ``trace_id`` is derived from
-    the run id and the record's position-free content, so a retried task gives
-    the same ids. The model runs inside ``mapInPandas`` on Arrow batches, and
+    the run id, the record and its number among equal records, so every
+    prediction has its own id and a retried task gives the same ids. The model runs inside ``mapInPandas`` on Arrow batches, and
     the predictions are written before they are returned so that no later
     action calls the model again. ``context``, when given, names a column
     passed to the model beside the request (for retrieval-augmented models).
@@ -108,10 +109,9 @@ def batch_predict(
         F.col("expectations.expected_response").alias("expected_response"),
         *([F.col(context).alias("context")] if context else [F.lit(None).cast("string").alias("context")]),
     ).withColumn("request", chat_request(F.col("question")))
-    base = base.withColumn(
-        "trace_id",
-        F.concat(F.lit("tr-"), F.lpad(F.hex(md5_id(F.concat_ws("#", F.lit(run), F.col("request"), F.col("expected_response")))), 16, "0")),
-    )
+    equal = Window.partitionBy("request", "expected_response").orderBy("context")
+    parts = F.concat_ws("#", F.lit(run), F.row_number().over(equal), "request", "expected_response")
+    base = base.withColumn("trace_id", F.concat(F.lit("tr-"), F.lpad(F.hex(md5_id(parts)), 16, "0")))
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -27,34 +27,13 @@ _LOCS = T.StructType(
 )
 
 
-# Inputs up to this estimated size are spread over all cores before a heavy
-# per-row stage when they arrive in fewer partitions (a small table stored as
-# one file or row group); larger inputs keep their own partitioning.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df``, or None when unavailable."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(size) if isinstance(size, int) else int(size.toString())
-    except Exception:
-        return None
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a small ``df`` on ``key`` when it has fewer partitions
-    than the cluster has cores, so a Python or text-heavy stage over a small
-    file does not run as one task. Large inputs are never reshuffled here."""
+def spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Deal rows out by ``key`` before a heavy per-row stage, so that a table
+    stored as one file does not run as one task. Uses the session's number of
+    shuffle partitions unless ``partitions`` is given."""
     spark = df.sparkSession
     ship_package(spark)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = estimated_bytes(df)
-    if size is None or size > SPREAD_MAX_BYTES:
-        return df
-    return df.repartition(cores, key)
+    return df.repartition(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 @F.pandas_udf(_LOCS)

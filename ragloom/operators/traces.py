@@ -159,16 +159,15 @@ def distinct_spans(spans: DataFrame, span_type: str) -> DataFrame:
     return spans.filter(F.col("span_type") == F.lit(span_type)).dropDuplicates(["trace_id", "span_id"])
 
 
-_RESULTS = "struct<results: array<struct<content: string, url: string>>>"
-
-
 def retrieved_documents(spans: DataFrame, span_type: str = "RETRIEVER") -> DataFrame:
-    """One row per result of every retriever span, 1-based rank in result order."""
+    """One row per result of every retriever span, 1-based rank in result order.
+
+    An element that is no object, or lacks a field, gives nulls there."""
     s = distinct_spans(spans, span_type).select(
         "trace_id",
         "span_id",
         F.try_variant_get(parse("inputs"), "$.query", "string").alias("query"),
-        F.from_json("outputs", _RESULTS).getField("results").alias("results"),
+        F.try_variant_get(parse("outputs"), "$.results", "array<variant>").alias("results"),
     )
     return s.select(
         "trace_id", "span_id", "query", F.posexplode("results").alias("pos", "r")
@@ -177,8 +176,8 @@ def retrieved_documents(spans: DataFrame, span_type: str = "RETRIEVER") -> DataF
         "span_id",
         "query",
         (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.content").alias("content"),
-        F.col("r.url").alias("url"),
+        F.try_variant_get("r", "$.content", "string").alias("content"),
+        F.try_variant_get("r", "$.url", "string").alias("url"),
     )
 
 

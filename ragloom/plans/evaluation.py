@@ -84,7 +84,7 @@ class Prediction:
     hits: DataFrame
 
 
-def predict_with_retrieval(records: DataFrame, index: DataFrame, embedder, model=None, k: int = 3, run_id: str = "eval") -> Prediction:
+def predict_with_retrieval(records: DataFrame, index: DataFrame, embedder, model=None, k: int = 3, run_id: str | None = None) -> Prediction:
     """Answer every evaluation record once, with retrieved context."""
     model = model or ContextLeadModel()
     hits = materialize(retrieve_context(records.select(F.col("inputs.question").alias("question")), index, embedder, k), "eval-hits")

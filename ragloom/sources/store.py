@@ -6,9 +6,9 @@ under the folder the cluster names in ``spark.checkpoint.dir``, which every
 executor can reach. Only a local session without that setting gets a private
 temporary folder.
 
-A versioned table is a Parquet folder partitioned by ``version``. Writing a
-new version appends one partition; readers pick a version by partition
-pruning, so old versions stay readable for change feeds and restarts.
+A versioned table is a folder with one Parquet folder per version, so an empty
+version keeps its schema, and old versions stay readable for change feeds and
+restarts. A version counts once its write has finished.
 """
 
 from __future__ import annotations
@@ -17,10 +17,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-VERSION = "version"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -75,52 +71,45 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    """A Parquet table with numbered versions, one partition per version."""
+    """A Parquet table with numbered versions, one folder per version."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
 
-    def _all(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
 
     def exists(self) -> bool:
-        return self._all() is not None
+        return bool(self.versions())
 
     def versions(self) -> list[int]:
-        df = self._all()
-        if df is None:
+        if not path_exists(self.spark, self.path):
             return []
-        return sorted(r[0] for r in df.select(VERSION).distinct().collect())
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [str(f.getPath().getName()) for f in fs.listStatus(hpath)]
+        found = [int(n.removeprefix("version=")) for n in names if n.startswith("version=")]
+        return sorted(v for v in found if path_exists(self.spark, f"{self._folder(v)}/_SUCCESS"))
 
     def latest_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
     def read(self, version: int | None = None) -> DataFrame:
-        """Rows of one version (the latest by default), without the version column."""
-        df = self._all()
-        if df is None:
-            raise FileNotFoundError(f"table {self.path} does not exist")
+        """Rows of one version, the latest by default."""
         if version is None:
             version = self.latest_version()
-        return df.filter(F.col(VERSION) == F.lit(version)).drop(VERSION)
+        if version is None:
+            raise FileNotFoundError(f"table {self.path} does not exist")
+        return self.spark.read.parquet(self._folder(version))
 
     def write_version(self, df: DataFrame) -> int:
-        """Append ``df`` as the next version and return its number."""
+        """Write ``df`` as the next version and return its number. What a
+        failed write left under that number is replaced."""
         latest = self.latest_version()
         nxt = 0 if latest is None else latest + 1
-        (
-            df.withColumn(VERSION, F.lit(nxt))
-            .write.mode("append")
-            .partitionBy(VERSION)
-            .parquet(self.path)
-        )
+        df.write.mode("overwrite").parquet(self._folder(nxt))
         return nxt
 
     def create_if_missing(self, df: DataFrame) -> bool:
