@@ -115,9 +115,9 @@ def host_verdicts(judged: DataFrame) -> DataFrame:
         .withColumn("chance", F.greatest(F.expr("mean * (1 - mean)"), F.lit(1e-9)))
         .withColumn("spread", F.greatest(F.expr("square - mean * mean - chance * noise"), F.expr("chance * 1e-3")))
         .select("mean", F.greatest(F.expr("chance / spread - 1"), F.lit(1.0)).alias("weight"))
-    )
+    ).first()
     return (
-        hosts.join(F.broadcast(prior))  # one row
+        hosts.withColumns({name: F.lit(prior[name]).cast("double") for name in ("mean", "weight")})
         .withColumn("rate", F.expr("(failed + mean * weight) / (n + weight)"))
         .withColumn("bound", F.expr(f"rate - {SURE} * sqrt(rate * (1 - rate) / (n + weight + 1))"))
         .select("host", "n", "failed", *RULES, "rate", (F.col("bound") <= HOST_LIMIT).alias("trusted"))

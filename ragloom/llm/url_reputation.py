@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ragloom.sources.store import materialize
+
 #: A host is blocked if even the upper bound of its good share is below this.
 GOOD_SHARE = 0.5
 SURE = 2.0
@@ -54,12 +56,13 @@ def host_reputation(labelled: DataFrame) -> DataFrame:
     """``host, labels, good, bound``: shrunk good share of each host and its
     upper bound, from rows of ``host`` and ``good`` (true, false, or null for
     pages without a label)."""
-    level = (
+    level = materialize(
         labelled.groupBy("host")
         .agg(F.count("good").alias("n"), F.coalesce(F.sum(F.col("good").cast("long")), F.lit(0)).alias("k"))
         .withColumn("registered", _last_labels(F.col("host"), 2))
         .withColumn("suffix", _last_labels(F.col("host"), 1))
-        .withColumn("all", F.lit(""))
+        .withColumn("all", F.lit("")),
+        "host-labels",
     )
     chain = [*LEVELS, "all"]
     share = level.groupBy("all").agg(F.expr("(sum(k) + 1) / (sum(n) + 2)").alias("mean"))
@@ -77,7 +80,8 @@ def host_reputation(labelled: DataFrame) -> DataFrame:
                 "coalesce(greatest(1.0, least(1e4, (most - chance) / greatest(seen - chance, 1e-9))), 1.0)"
             ).alias("weight")
         )
-        share = joined.join(F.broadcast(fit)).select(  # one row
+        weight = F.lit(float(fit.first()["weight"]))
+        share = joined.withColumn("weight", weight).select(
             lower, F.expr("(k + weight * mean) / (n + weight)").alias("mean"), F.expr("n + weight").alias("sure"), "n"
         )
         if lower != "host":
