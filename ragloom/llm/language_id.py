@@ -8,6 +8,7 @@ penalty, so single odd words don't split a text but quoted passages do.
 
 from __future__ import annotations
 
+import bisect
 import math
 import unicodedata
 from collections import Counter, defaultdict
@@ -54,11 +55,12 @@ IMPOSSIBLE = -50.0
 
 
 def script_of(letter: str) -> str:
-    return SCRIPT_RANGES[int(np.searchsorted(_STARTS, ord(letter), "right")) - 1][1]
+    return SCRIPT_RANGES[bisect.bisect_right(_STARTS, ord(letter)) - 1][1]
 
 
 def _letters(word: str) -> str:
-    return "".join(c for c in unicodedata.normalize("NFC", word) if c.isalpha())
+    word = unicodedata.normalize("NFC", word)
+    return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
 def _runs(word: str) -> list[str]:
@@ -133,7 +135,7 @@ class _Scores(dict):
         rows = [m.runs.get(r, m.unseen) for r in _runs(word)]
         score = [sum(column) for column in zip(*rows)]
         allowed = m.scripts.get(script_of(word[0]))
-        if allowed and any(allowed):
+        if allowed and any(allowed) and not all(allowed):
             score = [s if ok else s + IMPOSSIBLE for s, ok in zip(score, allowed)]
         self.table[self.used] = score
         self[raw] = self.used
@@ -146,25 +148,27 @@ def best_labels(scores: np.ndarray, switch: float) -> np.ndarray:
     every change of label."""
     total = scores.sum(axis=0)
     top = int(total.argmax())
-    # If no stretch of words favours another language by half the penalty,
-    # leaving the overall best language never pays.
+    # Leaving the overall best language for a while costs a change at least, and
+    # doing without it altogether one between the first and the last language.
     lead = np.cumsum(scores - scores[:, top : top + 1], axis=0)
-    low = np.minimum(np.minimum.accumulate(lead, axis=0), 0)
-    if (lead - np.concatenate([np.zeros((1, lead.shape[1])), low[:-1]])).max() <= switch / 2:
+    before = np.concatenate([np.zeros((1, lead.shape[1])), lead[:-1]])
+    stretch = (lead - np.minimum.accumulate(before, axis=0)).max()
+    ends = lead.max() + (lead[-1] - before).max()
+    if stretch <= switch and ends <= switch:
         return np.full(len(scores), top)
-    came = np.empty(scores.shape, np.int64)
-    own = np.arange(scores.shape[1])
-    value = scores[0].copy()
-    for i in range(1, len(scores)):
-        best = int(value.argmax())
-        change = value[best] - switch > value
-        came[i] = np.where(change, best, own)
-        value = np.where(change, value[best] - switch, value) + scores[i]
-    labels = np.empty(len(scores), np.int64)
-    labels[-1] = value.argmax()
-    for i in range(len(scores) - 1, 0, -1):
-        labels[i - 1] = came[i, labels[i]]
-    return labels
+    # Plain lists: there are few languages, and a step depends on the one before.
+    value, values = [0.0] * scores.shape[1], []
+    for row in scores.tolist():
+        least = max(value) - switch
+        value = [(v if v > least else least) + x for v, x in zip(value, row)]
+        values.append(value)
+    label = value.index(max(value))
+    labels = [label]
+    for value in reversed(values[:-1]):
+        if value[label] < (best := max(value)) - switch:
+            label = value.index(best)
+        labels.append(label)
+    return np.array(labels[::-1])
 
 
 def language_spans(df: DataFrame, model: LanguageModel, text: str = "text", switch: float = SWITCH) -> Column:
