@@ -227,3 +227,55 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == F.lit(PENDING)).alias("n_pending"),
         F.count_if(F.col("status") == F.lit(MERGED)).alias("n_merged"),
     )
+
+
+def golden_answer_drift(sources: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per promoted question: the reviewed answer beside the agent's current one.
+
+    ``sources`` are golden records with their origin; those with a ``trace_id``
+    were promoted from reviews, and the one added last counts. The current
+    answer is the latest non-null one to any record of that question. Texts
+    are compared without white space at their ends.
+    """
+    record = F.struct("record_id", "trace_id", "expected_response")
+    promoted = (
+        sources.filter(F.col("trace_id").isNotNull())
+        .groupBy("question")
+        .agg(F.max_by(record, F.struct("added_at", "record_id")).alias("r"))
+        .select("question", "r.*")
+    )
+    current = (
+        answers.filter(F.col("response").isNotNull())
+        .join(sources.select("record_id", F.col("question").alias("asked")), "record_id")
+        .groupBy("asked")
+        .agg(F.max_by(F.struct("response", "run_at"), F.struct("run_at", "answer_id")).alias("a"))
+        .select("asked", "a.*")
+    )
+    return promoted.join(current, F.col("question").eqNullSafe(F.col("asked")), "left").select(
+        *promoted.columns,
+        "response",
+        "run_at",
+        (strip("expected_response") != strip("response")).alias("differs"),
+    )
+
+
+def review_worklist(traces: DataFrame, reviews: DataFrame, golden: DataFrame) -> DataFrame:
+    """Questions that neither a golden record nor a pending review covers, with
+    the number of traces that asked them and the latest of these; most asked
+    first."""
+    pending = reviews.filter(F.col("status") == F.lit(PENDING)).select("trace_id").distinct()
+    known = golden.select(F.col("inputs.question").alias("question")).distinct()
+    latest_first = F.struct(-F.unix_micros("timestamp"), "trace_id")
+    return (
+        traces.join(pending.withColumn("pending", F.lit(True)), "trace_id", "left")
+        .groupBy("question")
+        .agg(
+            F.count(F.lit(1)).alias("n_traces"),
+            F.min_by(F.struct("trace_id", "response", "timestamp"), latest_first).alias("t"),
+            F.count("pending").alias("n_pending"),
+        )
+        .filter(F.col("n_pending") == 0)
+        .join(known, "question", "left_anti")
+        .select("question", "n_traces", "t.*")
+        .orderBy(F.col("n_traces").desc(), "question")
+    )

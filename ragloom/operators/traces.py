@@ -130,11 +130,10 @@ def trace_rejects(raw: DataFrame) -> DataFrame:
         .when(r.isNull() | (r == ""), F.lit("no_response"))
         .when(F.col("timestamp_ms").isNull(), F.lit("no_timestamp"))
     )
-    return (
-        distinct_exports(raw)
-        .select("request_id", "exported_at", "status", reason.alias("reason"), "request", "response")
-        .filter(F.col("reason").isNotNull())
-    )
+    dropped = raw.select(
+        "request_id", "exported_at", "status", reason.alias("reason"), "request", "response"
+    ).filter(F.col("reason").isNotNull())
+    return distinct_exports(dropped)  # only the few rejects are shuffled
 
 
 def preview_traces(traces: DataFrame, n: int = 10) -> DataFrame:

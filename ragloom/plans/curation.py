@@ -37,9 +37,18 @@ def promote_to_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mark_merged_job(queue: VersionedTable, min_approvals: int = 1) -> DataFrame:
+    """Write the next version of the queue, in which the pending reviews of
+    every candidate trace are merged, and return its rows."""
+    reviews = queue.read()
+    return queue.read(queue.write_version(cur.mark_merged(reviews, cur.review_consensus(reviews, min_approvals))))
+
+
 def mark_merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = read_table(spark, data_dir, "review_queue")
-    return cur.mark_merged(reviews, cur.review_consensus(reviews, 1))
+    """Merge the pending reviews in a queue seeded from ``review_queue``."""
+    queue = VersionedTable(spark, new_dir(spark, "review-queue"))
+    queue.create_if_missing(read_table(spark, data_dir, "review_queue"))
+    return mark_merged_job(queue)
 
 
 def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +83,20 @@ def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.reviewer_activity(read_table(spark, data_dir, "review_queue"))
 
 
+def golden_answer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cur.golden_answer_drift(
+        read_table(spark, data_dir, "golden_sources"), read_table(spark, data_dir, "golden_answers")
+    )
+
+
+def review_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cur.review_worklist(
+        load_traces(spark, data_dir),
+        read_table(spark, data_dir, "review_queue"),
+        read_table(spark, data_dir, "golden_set"),
+    )
+
+
 @dataclass
 class SubmitResult:
     accepted: DataFrame
@@ -180,6 +203,21 @@ WHERE status = 'pending'
 GROUP BY trace_id
 """
 
+GOLDEN_ANSWER_DRIFT_SQL = """
+WITH current AS (
+  SELECT DISTINCT ON (s.question) s.question, a.response, a.run_at
+  FROM golden_answers a JOIN golden_sources s USING (record_id)
+  WHERE a.response IS NOT NULL
+  ORDER BY s.question, a.run_at DESC, a.answer_id DESC),
+promoted AS (
+  SELECT DISTINCT ON (question) question, record_id, trace_id, expected_response
+  FROM golden_sources WHERE trace_id IS NOT NULL
+  ORDER BY question, added_at DESC, record_id DESC)
+SELECT p.*, c.response, c.run_at,
+       trim(p.expected_response, chr(32) || chr(10)) <> trim(c.response, chr(32) || chr(10)) AS differs
+FROM promoted p LEFT JOIN current c USING (question)
+"""
+
 MARK_MERGED_SQL = """
 WITH cand AS (SELECT DISTINCT trace_id FROM review_queue WHERE status = 'pending')
 SELECT q.trace_id, q.reviewer, q.expected_response, q.submitted_at,

@@ -65,7 +65,7 @@ def ingest_corpus_job(
     """Monthly corpus load into ``target``.
 
     Lists the urls of the crawl's sitemaps (malformed sitemaps are set
-    aside), fetches each distinct url once, keeps the article of each page,
+    written to a table beside it), fetches each distinct url once, keeps the article of each page,
     and writes the raw documents only when the target is missing or empty;
     otherwise the target is left as it is and its rows are returned. Fails,
     writing nothing, when no document is left.
@@ -80,8 +80,10 @@ def ingest_corpus_job(
     docs = materialize(ing.ingest_documents(listed, fetched, tag, css_class), "raw-documents")
     if docs.isEmpty():
         raise NoDocuments("no document has an article; nothing written")
+    rejected = VersionedTable(target.spark, f"{target.path}_rejected_sitemaps")
+    version = rejected.write_version(rejects)
     target.write_version(docs)
-    return IngestResult(target.read(), rejects, True)
+    return IngestResult(target.read(), rejected.read(version), True)
 
 
 def ingest_corpus(spark: SparkSession, data_dir: str, crawl: int = 4) -> DataFrame:

@@ -187,3 +187,21 @@ def test_trace_latency_report_against_python(spark, sf001):
             n = len(timed)
             assert g.p50_ms in timed
             assert sum(t <= g.p50_ms for t in timed) >= 0.5 * n > sum(t < g.p50_ms for t in timed)
+
+
+def test_load_job_keeps_rejects_once(spark):
+    import tempfile
+
+    from ragloom.plans.traces import flatten_trace_export_job
+
+    raw = spark.sql(
+        """SELECT id AS request_id, 1000L AS timestamp_ms, timestamp'2026-03-01' AS exported_at, 'OK' AS status,
+                  5L AS execution_time_ms, request, '"answer"' AS response, map('source', 'x') AS tags
+           FROM VALUES ('good', '{"messages":[{"role":"user","content":"why"}]}'), ('bad', '') AS t(id, request)"""
+    )
+    target = tempfile.mkdtemp(prefix="traces-") + "/table"
+    first = flatten_trace_export_job(raw, target, show=False)
+    again = flatten_trace_export_job(raw, target, show=False)
+    assert [r.request_id for r in first.rejects.collect()] == ["bad"]
+    assert (first.total, again.total, again.appended.count(), again.rejects.count()) == (1, 1, 0, 0)
+    assert spark.read.parquet(target + "_rejects").count() == 1
