@@ -50,8 +50,13 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, per_label: int) -> Data
     ones, and chooses them before any text is read.
     """
     ids = labels.toDF("id", "label").dropna().distinct()
+    # A label may hold most ids, so only the range of hashes with about twice the
+    # wanted number of them is brought together and put in order.
+    sizes = ids.groupBy("label").agg(F.count("*").alias("size"))
+    low = F.xxhash64("id") / 2.0**64 + 0.5 <= (2.0 * per_label + 100) / F.col("size")
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    chosen = ids.withColumn("place", place).filter(F.col("place") <= per_label).drop("place")
+    near = ids.join(sizes, "label").filter(low).select("id", "label")
+    chosen = near.withColumn("place", place).filter(F.col("place") <= per_label).drop("place")
     return (
         texts.toDF("id", "text")
         .filter(F.col("text").isNotNull())

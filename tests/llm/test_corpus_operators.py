@@ -243,3 +243,13 @@ def test_empty_tables(spark, docs):
     model = quality_classifier.fit_quality_model(none.select("doc_id", "text"), none.select("doc_id", F.lit(1)))
     assert none.select(quality_classifier.quality_score(none, model)).count() == 0
     assert url_reputation.judge_urls(none.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url")), []).count() == 0
+
+
+def test_labelled_sample_takes_the_smallest_hashes_of_a_large_label(spark):
+    from ragloom.llm.native import labelled_sample
+
+    texts = spark.range(20_000).selectExpr("id", "cast(id as string) as text")
+    labels = spark.range(20_000).selectExpr("id", "if(id < 5, 'rare', 'common') as label")
+    got = {(r.label, r.text) for r in labelled_sample(texts, labels, 30).collect()}
+    common = labels.filter("id >= 5").orderBy(F.xxhash64("id")).limit(30).collect()
+    assert got == {("common", str(r.id)) for r in common} | {("rare", str(i)) for i in range(5)}
