@@ -1,12 +1,11 @@
 """Documents that hold passages of a benchmark.
 
-A window of words, as long as a benchmark item, is laid over a document
-wherever it shares a five-word shingle with the item, at the same place in
-both. Windows and items get 64-bit SimHash fingerprints of their words. The
-fingerprints are cut into six blocks; of two at most eleven bits apart, some
-block differs by one bit at most, so looking up every block among the items'
-blocks and their one-bit variants finds all of them. Those candidates are then
-compared exactly by their shingles, repeats counted.
+A window of words, as long as a benchmark item, slides over a document. It is
+compared with the item by five-word shingles, repeats counted. A shingle that
+both hold counts for a range of windows: those that cover it and don't have it
+often enough before. So the number of ranges around a window's first word is
+the number of shingles that it shares with the item, and no window has to be
+ruled out by an estimate.
 
 Everything runs as DataFrame expressions.
 """
@@ -15,14 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ragloom.llm.native import let, lower_ascii, shingle_hashes, split_words
 from ragloom.sources.store import materialize
 
 SHINGLE = 5
-RADIUS = 11
-#: First bit and width of the six blocks of a fingerprint.
-BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
 #: Shingles or windows that may be sent to every executor; more are joined by a shuffle.
 SMALL_TABLE = 1_000_000
 
@@ -61,11 +58,6 @@ def simhash_of(words: Column) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), fingerprint)
 
 
-def _block(fp: str, number: int) -> Column:
-    start, width = BLOCKS[number]
-    return F.shiftrightunsigned(fp, start).bitwiseAND(F.lit((1 << width) - 1))
-
-
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -78,35 +70,82 @@ def benchmark_matches(
     """``doc_id, item_id, first_word, n_words, distance, similarity``: the most
     similar window of each document and item, at ``similarity`` or above.
 
-    ``similarity`` is the weighted Jaccard index of five-word shingles. Null
-    texts match nothing, nor do items of fewer than five words, which have no
-    shingle. Repeated rows give one match.
+    ``similarity`` is the weighted Jaccard index of five-word shingles, and
+    ``distance`` the differing bits of the SimHashes of window and item. A window
+    that has a shared shingle at the item's own place may reach past the end of
+    the text and then holds the words that are left. Of equally similar windows
+    such aligned ones are preferred, then the first. Null texts match nothing, nor do items of fewer than five
+    words, which have no shingle. Repeated rows give one match.
     """
     items = (
         benchmark.select(F.col(item_id).alias("item_id"), words_of(F.col(item_text)).alias("item_words"))
         .filter(F.size("item_words") >= SHINGLE)
         .distinct()
-        .withColumn("item_shingles", shingle_hashes(F.col("item_words"), SHINGLE))
+        .select(
+            F.struct(
+                "item_id",
+                F.xxhash64("item_words").alias("version"),  # tells apart texts that share an id
+                F.size("item_words").alias("n_words"),
+                simhash_of(F.col("item_words")).alias("fp"),
+            ).alias("item"),
+            shingle_hashes(F.col("item_words"), SHINGLE).alias("item_shingles"),
+        )
     )
-    places = items.select(
-        "item_id", F.size("item_words").alias("n_words"), F.posexplode("item_shingles").alias("at", "shingle")
+    places = (
+        items.select("item", F.posexplode("item_shingles").alias("at", "shingle"))
+        .groupBy("item", "shingle")
+        .agg(F.collect_list("at").alias("places"))
     )
     if places.count() <= SMALL_TABLE:
         places = F.broadcast(places)
     texts = docs.select(
-        F.col(doc_id).alias("doc_id"),
-        F.xxhash64(text).alias("version"),  # tells apart texts that share an id
-        F.col(text).alias("text"),
+        F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).alias("text")
     )
-    shingles = texts.select(
-        "doc_id", "version", F.posexplode(shingle_hashes(words_of(F.col("text")), SHINGLE)).alias("pos", "shingle")
+    shingles = (
+        texts.select("doc_id", "version", shingle_hashes(words_of(F.col("text")), SHINGLE).alias("all"))
+        .select("doc_id", "version", F.size("all").alias("n_shingles"), "all")
+        .select("doc_id", "version", "n_shingles", F.posexplode("all").alias("pos", "shingle"))
     )
-    start = F.greatest(F.col("pos") - F.col("at"), F.lit(0))
-    spots = materialize(
+    pair = ["doc_id", "version", "n_shingles", "item"]
+
+    def window_range(pos: Column, i: Column) -> Column:
+        """The first and last window that count a shingle at ``pos``."""
+        enough = F.get("positions", i - F.size("places")) + 1  # null if there are too few before
+        begin = F.greatest(F.lit(0), pos - F.col("item.n_words") + SHINGLE, enough)
+        return F.struct(begin.alias("begin"), pos.alias("pos"))
+
+    def start(first_word: Column, step: int, aligned: bool) -> Column:
+        return F.struct(
+            first_word.alias("first_word"), F.lit(step).alias("step"), F.lit(aligned).alias("aligned")
+        )
+
+    aligned = F.transform("places", lambda at: start(F.greatest(F.lit(0), F.col("pos") - at), 0, True))
+    starts = (
         shingles.join(places, "shingle")
+        .groupBy(*pair, "shingle", "places")
+        .agg(F.sort_array(F.collect_set("pos")).alias("positions"))
+        .select(*pair, "places", F.inline(F.transform("positions", window_range)))
+        .select(
+            *pair,
+            F.inline(F.concat(F.array(start(F.col("begin"), 1, False), start(F.col("pos") + 1, -1, False)), aligned)),
+        )
+    )
+    n_item = F.col("item.n_words") - (SHINGLE - 1)
+    n_window = F.least(n_item, F.col("n_shingles") - F.col("first_word"))
+    within = (F.col("first_word") == 0) | (F.col("first_word") + n_item <= F.col("n_shingles"))
+    up_to_here = Window.partitionBy(*pair).orderBy("first_word")  # with all rows of the same first word
+    most_similar = F.max_by(
+        F.struct("first_word", "similarity"), F.struct("similarity", "aligned", -F.col("first_word"))
+    )
+    spots = materialize(
+        starts.withColumn("shared", F.sum("step").over(up_to_here))
+        .withColumn("similarity", F.col("shared") / (n_window + n_item - F.col("shared")))
+        .filter((F.col("similarity") >= similarity) & (F.col("aligned") | within))
+        .groupBy("doc_id", "version", "item")
+        .agg(most_similar.alias("best"))
         .groupBy("doc_id", "version")
-        .agg(F.collect_set(F.struct(start.alias("first_word"), "n_words")).alias("spots")),
-        "shared-shingles",
+        .agg(F.collect_list(F.struct("item", "best.*")).alias("spots")),
+        "benchmark-passages",
     )
     if (spots.agg(F.sum(F.size("spots"))).first()[0] or 0) <= SMALL_TABLE:
         spots = F.broadcast(spots)
@@ -115,60 +154,22 @@ def benchmark_matches(
         return F.transform(
             "spots",
             lambda s: F.struct(
+                s["item"].alias("item"),
                 s["first_word"].alias("first_word"),
-                s["n_words"].alias("n_words"),
-                F.slice(words, s["first_word"] + 1, s["n_words"]).alias("window"),
+                s["similarity"].alias("similarity"),
+                F.slice(words, s["first_word"] + 1, s["item"]["n_words"]).alias("window"),
             ),
         )
 
-    windows = (
-        texts.join(spots, ["doc_id", "version"])
-        .select("doc_id", F.explode(let(words_of(F.col("text")), windows_of)).alias("w"))
-        .select("doc_id", "w.*")
-        .distinct()
-        .withColumn("fp", simhash_of(F.col("window")))
-    )
-    looked_up = windows.select(
-        "*", F.posexplode(F.array(*(_block("fp", b) for b in range(len(BLOCKS))))).alias("block", "value")
-    )
-    variants = F.array(
-        *(
-            F.struct(F.lit(b).alias("block"), _block("item_fp", b).bitwiseXOR(F.lit(flip)).alias("value"))
-            for b, (_, width) in enumerate(BLOCKS)
-            for flip in (0, *(1 << i for i in range(width)))
-        )
-    )
-    index = (
-        items.withColumn("item_fp", simhash_of(F.col("item_words")))
-        .select("item_id", "item_fp", "item_shingles", F.explode(variants).alias("v"))
-        .select("item_id", "item_fp", "item_shingles", "v.block", "v.value")
-    )
-    near = (
-        looked_up.join(index, ["block", "value"])
-        .withColumn("distance", F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))))
-        .filter(F.col("distance") <= RADIUS)
-        .select("doc_id", "first_word", "n_words", "window", "item_id", "item_shingles", "distance")
-        .distinct()
-        .withColumn("shingles", shingle_hashes(F.col("window"), SHINGLE))
-    )
-
-    def alike(pair: Column) -> Column:
-        """Shared shingles over all shingles, each as often as it occurs."""
-        a, b = pair["a"], pair["b"]
-
-        def shared(n: Column, x: Column) -> Column:
-            return n + F.least(*(F.size(F.filter(s, lambda y: y == x)) for s in (a, b)))
-
-        both = F.aggregate(F.array_intersect(a, b), F.lit(0), shared)
-        return let(both, lambda n: n / (F.size(a) + F.size(b) - n))
-
     best = F.max_by(
         F.struct("first_word", "n_words", "distance", "similarity"),
         F.struct("similarity", -F.col("first_word")),
     )
     return (
-        near.withColumn("similarity", let(F.struct(F.col("shingles").alias("a"), F.col("item_shingles").alias("b")), alike))
-        .filter(F.col("similarity") >= similarity)
+        texts.join(spots, ["doc_id", "version"])
+        .select("doc_id", F.explode(let(words_of(F.col("text")), windows_of)).alias("w"))
+        .select("doc_id", "w.item.*", "w.first_word", "w.similarity", "w.window")
+        .withColumn("distance", F.bit_count(simhash_of(F.col("window")).bitwiseXOR(F.col("fp"))))
         .groupBy("doc_id", "item_id")
         .agg(best.alias("best"))
         .select("doc_id", "item_id", "best.*")

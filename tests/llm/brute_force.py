@@ -65,6 +65,16 @@ def shingle_similarity(a, b, k=5):
     return sum((a & b).values()) / max(1, sum((a | b).values()))
 
 
+def best_window_similarity(ws, item, k=5):
+    """Over all whole windows, and cut ones that begin where the item would."""
+    places = {}
+    for at in range(len(item) - k + 1):
+        places.setdefault(tuple(item[at : at + k]), []).append(at)
+    starts = {max(0, i - at) for i in range(len(ws)) for at in places.get(tuple(ws[i : i + k]), [])}
+    starts |= set(range(max(1, len(ws) - len(item) + 1)))
+    return max(shingle_similarity(ws[a : a + len(item)], item) for a in starts)
+
+
 def url_parts(url):
     if "://" not in (url or ""):
         return "", ""

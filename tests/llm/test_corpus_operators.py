@@ -147,6 +147,38 @@ def test_benchmark_passages_are_found(spark):
     assert got[2, 3] == pytest.approx(brute_force.shingle_similarity(changed, items[3][1].split()))
 
 
+def test_edited_benchmark_passages_match(spark):
+    """Every window of every text compared, with passages around the threshold."""
+    rng = random.Random(3)
+    items = [prose(rng, rng.randrange(15, 60), 10**6).split() for _ in range(60)]
+    items += [(prose(rng, 9, 10**6) + " ").split() * 4, ["x"] * 30]  # with repeated shingles
+    rows = []
+    for item in items * 4:
+        ws = list(item)
+        for _ in range(rng.randrange(1, 4)):  # made-up edits, most of them near an end
+            at = rng.choice([0, 1, len(ws) - 2, len(ws) - 1, rng.randrange(len(ws))])
+            ws[at : at + rng.randrange(3)] = prose(rng, rng.randrange(3), 10**6).split()
+        if rng.random() < 0.4:
+            ws[-5:] = prose(rng, 5, 10**6).split()
+        rows.append(prose(rng, rng.choice([0, 20])).split() + ws + prose(rng, rng.choice([0, 20])).split())
+    want = {}
+    for d, ws in enumerate(rows):
+        for i, item in enumerate(items):
+            if set(ws) & set(item):
+                best = brute_force.best_window_similarity(ws, item)
+                if best >= 0.8:
+                    want[d, i] = best
+    assert sum(x < 0.9 for x in want.values()) > 40
+    found = decontamination.benchmark_matches(
+        spark.createDataFrame([(d, " ".join(ws)) for d, ws in enumerate(rows)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(ws)) for i, ws in enumerate(items)], "item_id long, text string"),
+    ).collect()
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == pytest.approx(want)
+    for r in found:
+        window = rows[r["doc_id"]][r["first_word"] :][: r["n_words"]]
+        assert brute_force.shingle_similarity(window, items[r["item_id"]]) == pytest.approx(r["similarity"])
+
+
 URLS = [
     "http://a.Example.ORG/es/1?x=/y", "https://example.org", "x.org/es/", None, "", "ftp://b.example.com/de/#a",
     "http://www.site.net/de/", "://", "HTTP://Q.com/fr/a://b", "http://notexample.org/es/2", "http://h.org?a/b",
