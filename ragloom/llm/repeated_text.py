@@ -94,10 +94,15 @@ def _batch(**columns) -> pa.RecordBatch:
 def _drop_local_repeats(key, whole, doc, version, first, last) -> pa.RecordBatch:
     """Rows for the shuffle. Of equal stretches only the first is compared with
     the rest of the corpus. The others are repeats already: they travel under
-    keys of their own, with ``whole`` zero."""
+    keys of their own, with ``whole`` zero. Equal rows of a table give the same stretch
+    at the same place, which counts once."""
     order = np.lexsort((first, version, doc, whole, key))
-    again = np.zeros(len(key), bool)
-    again[order[1:]] = (np.diff(key[order]) == 0) & (np.diff(whole[order]) == 0)
+    key, whole, doc, version, first, last = (x[order] for x in (key, whole, doc, version, first, last))
+    equal = (key[1:] == key[:-1]) & (whole[1:] == whole[:-1])
+    same = equal & (doc[1:] == doc[:-1]) & (version[1:] == version[:-1]) & (first[1:] == first[:-1])
+    once = np.concatenate([[True], ~same])
+    again = np.concatenate([[False], equal])[once]
+    key, whole, doc, version, first, last = (x[once] for x in (key, whole, doc, version, first, last))
     key = np.where(again, first * 0x5851F42D4C957F2D + doc, key)
     return _batch(
         key=key, whole=np.where(again, 0, whole), doc_id=doc, version=version, first=first, last=last
@@ -132,14 +137,16 @@ def _stretches(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[p
 
 def _repeats(stretches: DataFrame) -> DataFrame:
     """Mark each stretch: ``again`` if it occurs earlier as a whole, ``company``
-    if other stretches have the same anchor."""
+    if other stretches have the same anchor. Of rows for the same place one stays."""
     same_key = Window.partitionBy("key")
     in_order = same_key.orderBy("whole", "doc_id", "version", "first")
+    place = F.struct("whole", "doc_id", "version", "first")
     return stretches.select(
         "*",
+        F.coalesce(F.lag(place).over(in_order) == place, F.lit(False)).alias("same"),
         ((F.col("whole") == 0) | F.coalesce(F.lag("whole").over(in_order) == F.col("whole"), F.lit(False))).alias("again"),
         (F.min("whole").over(same_key) != F.max("whole").over(same_key)).alias("company"),
-    ).filter("again or company")
+    ).filter("not same and (again or company)").drop("same")
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:

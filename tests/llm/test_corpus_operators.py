@@ -79,6 +79,20 @@ def test_repeated_text_matches(docs, rows, monkeypatch, crowded):
         assert r["n_bytes"] - r["n_removed"] == len(kept)
 
 
+@pytest.mark.parametrize("crowded", [repeated_text.MAX_STRETCHES, 2])
+@pytest.mark.parametrize("parts", [1, 7])
+def test_equal_rows_are_no_repeats_of_each_other(spark, rows, monkeypatch, crowded, parts):
+    monkeypatch.setattr(repeated_text, "MAX_STRETCHES", crowded)
+    once = [r[:2] for r in rows]
+    want = brute_force.without_repeats(once)
+    frame = spark.createDataFrame(once * 2 + once[::3], "doc_id long, text string").repartition(parts)
+    got = repeated_text.remove_repeated_text(frame).collect()
+    assert len(got) == len(once * 2 + once[::3])
+    for r in got:
+        kept, runs = want[r["doc"]["doc_id"]]
+        assert (r["kept"], r["n_spans"]) == (kept.decode(errors="ignore"), runs)
+
+
 @pytest.mark.parametrize("max_group", [1 << 14, 3])
 def test_near_duplicates_match(spark, max_group):
     rng = random.Random(2)
