@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ragloom.llm.decontamination import benchmark_matches
 from ragloom.llm.near_duplicates import near_duplicate_groups
@@ -27,12 +28,19 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates.
+    """Keep one document of every group of near-duplicates, that with the smallest id.
 
-    Rows without an id stay.
+    Different texts that share an id are told apart by a checksum, and of rows
+    with the same id and text one stays. Rows without an id stay.
     """
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    key = ["doc_id", "text_version"]
+    texts = docs.withColumn("text_version", F.xxhash64("text"))
+    named = F.when(F.col("doc_id").isNotNull(), F.struct(*key))
+    groups = near_duplicate_groups(texts.select(named.alias("doc_id"), "text"))
+    others = groups.filter("doc_id <> component_id").select("doc_id.*")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(*docs.columns)))
+    left = texts.join(others, key, "left_anti").withColumn("place", place)
+    return left.filter("place = 1 or doc_id is null").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
