@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.llm.decontamination import benchmark_matches
+from ragloom.llm.embedding_duplicates import near_duplicate_vectors
+from ragloom.llm.fill_in_middle import fill_in_middle, restore_text
+from ragloom.llm.hard_negatives import mine_hard_negatives
 from ragloom.llm.language_id import fit_language_model, language_spans
 from ragloom.llm.license_scan import scan_licenses
 from ragloom.llm.near_duplicates import near_duplicate_groups
@@ -115,3 +118,33 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_texts(docs, fold("doc_id", 7) != 2)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), *scored.columns[2:])
+
+
+def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document arranged for filling in its middle, as checksums.
+
+    The last one is that of the text restored from the arranged one.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    made = docs.select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    restored = F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", restored)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close rows of other labels for every hundredth embedding.
+
+    Every seventh row counts with the next label, as if it had been labelled wrongly.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), label.alias("label")
+    )
+    return mine_hard_negatives(rows.filter("id % 100 = 0"), rows)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's near-duplicates and whether it stays as the first of its group."""
+    rows = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = near_duplicate_vectors(rows).withColumnRenamed("id", "vec_id")
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
