@@ -1,36 +1,30 @@
 """Streaming message jobs: continuous dedup and per-thread history.
 
-``start_new_messages`` reads the message log as a stream, drops echoed input
-items with a stream-static anti join, and emits every item once, when first
-seen. Its state is one entry per request (the item ids it has emitted),
-expired 10 minutes (by event time) after the request's last event, so state
-stays bounded by the watermark.
-
-``start_thread_history`` reads requests and message events as two streams.
-Input messages come straight from the request rows; produced messages are
-joined to their request with a stream-stream join (the request gives the
-thread and the position in thread order); with ``max_request_time`` the join
-is bounded in event time and its state expires behind the watermark. Each
-micro-batch appends its message writes to a contributions table, partitioned
-by a hash bucket of the thread so that later batches read only the buckets
-they touch, and then rewrites the history of every thread it touched from all
-of that thread's writes, with the same reducer and skew-safe numbering as the
-batch ``thread_history``. The latest
-history of a thread is the one from its newest batch.
+Both keep their state in Spark's own streaming aggregations, so no Python runs
+on the events.
+
+``new_messages_stream`` groups the events of an item into a session that stays
+open until the watermark shows that no further event of the item can come. Only
+then is the item emitted, once, with its lowest-seq event. ``end_of_input``
+moves the watermark past the last event when the log is complete.
+
+``thread_history_from_streams`` runs two streams in turn. The first joins
+message events to their request and writes every message write. The second
+keeps one state entry per thread and message: where the message first appeared
+and its last write. It emits only the messages that a batch changed, and as the
+message is part of the key, a thread holding most messages is spread over all
+tasks. Positions within a thread are counted when the history is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from ragloom.operators import messages as ms
-from ragloom.sources.store import ship_package
+from ragloom.sources.store import path_exists
 from ragloom.streaming.common import BATCH, batch_writer, file_stream, read_sink, run_available
 
 NEW_MESSAGES = T.StructType(
@@ -45,113 +39,129 @@ NEW_MESSAGES = T.StructType(
     ]
 )
 
-_SEEN = T.StructType([T.StructField("seen", T.ArrayType(T.StringType())), T.StructField("last_ms", T.LongType())])
-
-DEDUP_DELAY_MS = 10 * 60 * 1000
-
-
-def _order_keys(s: pd.Series) -> list:
-    """Sort keys of a column with nulls last, as plain Python values."""
-    values = s.to_numpy()
-    if values.dtype.kind == "M":
-        values = values.view("int64")
-    return [(1, 0) if na else (0, v) for na, v in zip(s.isna().tolist(), values.tolist())]
-
+#: How long, by event time, further events of an item may follow its first one.
+DELAY_MINUTES = 10
+#: Event type of the row that marks the end of the log.
+ENDED = "input.ended"
 
-def _first_events(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per request: emit each item's lowest-seq event of this batch unless the
-    item was emitted before; remember emitted ids until the watermark passes
-    the request's last event by the dedup delay.
 
-    A request holds a handful of events per batch, so the choice runs over
-    plain lists; pandas' per-call cost would dominate at this size.
-    """
-    cols = [f.name for f in NEW_MESSAGES.fields]
-    if state.hasTimedOut:
-        state.remove()
-        return
-    parts = [p for p in pdfs if len(p)]
-    if not parts:
-        return
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    seen = set(state.get[0]) if state.exists else set()
-    last_ms = state.get[1] if state.exists else 0
-    # lowest (seq, emitted_at, event_id, position) per item, nulls last
-    best: dict = {}
-    order = zip(_order_keys(rows["seq"]), _order_keys(rows["emitted_at"]), _order_keys(rows["event_id"]), range(len(rows)))
-    for item, k in zip(rows["item_id"].tolist(), order):
-        if item not in seen and (item not in best or k < best[item]):
-            best[item] = k
-    stamps = rows["emitted_at"].dropna()
-    if len(stamps):
-        last_ms = max(last_ms, int(stamps.max().value // 1_000_000))
-    emitted = seen | set(best)
-    state.update((sorted(i for i in emitted if i is not None) + ([None] if None in emitted else []), last_ms))
-    state.setTimeoutTimestamp(max(last_ms + DEDUP_DELAY_MS, state.getCurrentWatermarkMs() + 1))
-    if best:
-        picked = [k[3] for k in sorted(best.values(), key=lambda k: (k[0], k[3]))]
-        yield rows.iloc[picked][cols]
-
-
-def new_messages_stream(events: DataFrame, requests: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def new_messages_stream(events: DataFrame, requests: DataFrame, delay_minutes: int = DELAY_MINUTES) -> DataFrame:
     """Streaming form of ``new_messages`` over an event stream.
 
-    State is one entry per request (the ids it has emitted), so a request's
-    events are handled in one call per micro-batch.
+    Events without ``emitted_at`` or more than ``delay_minutes`` behind the
+    newest one are left out. An item is emitted when the watermark passes its
+    last event by ``delay_minutes``; its state goes with it.
     """
-    ship_package(events.sparkSession)
-    done = (
-        events.withWatermark("emitted_at", delay)
-        .filter(F.col("event_type") == F.lit(ms.DONE))
-        .join(ms.input_ids(requests), ["request_id", "item_id"], "left_anti")
-    )
-    return done.groupBy("request_id").applyInPandasWithState(
-        _first_events, NEW_MESSAGES, _SEEN, "append", GroupStateTimeout.EventTimeTimeout
+    echoes = ms.input_ids(requests)
+    # The closing row passes the filter, as it would not move the watermark otherwise.
+    live = events.withWatermark("emitted_at", f"{delay_minutes} minutes").filter(F.col("event_type").isin(ms.DONE, ENDED))
+    first = F.min(F.struct("seq", "emitted_at", "event_id", "role", "node", "content")).alias("_e")
+    # a second more, so that an event after exactly the delay still joins its session
+    session = F.session_window("emitted_at", f"{delay_minutes * 60 + 1} seconds")
+    items = (
+        live.join(echoes, ["request_id", "item_id"], "left_anti")
+        .groupBy(session, "request_id", "item_id")
+        .agg(first, F.bool_or(F.col("event_type") == F.lit(ms.DONE)).alias("_done"))
     )
+    return items.filter("_done").select("request_id", "item_id", "_e.seq", "_e.role", "_e.node", "_e.content", "_e.emitted_at")
 
 
-def start_new_messages(
-    spark: SparkSession, log_path: str, log_schema, requests: DataFrame, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
-):
-    events = file_stream(spark, log_path, log_schema, max_files_per_trigger)
-    out = new_messages_stream(events, requests)
-    return (
-        out.writeStream.foreachBatch(batch_writer(sink))
-        .option("checkpointLocation", checkpoint)
+def run_new_messages(
+    spark: SparkSession,
+    log_path: str,
+    log_schema: T.StructType,
+    requests: DataFrame,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Process what has arrived in the log since the last run.
+
+    Items whose further events may still come stay in the checkpoint's state.
+    Returns the finished query, with its progress.
+    """
+    closing = _closing_rows(checkpoint)
+    log_schema = T.StructType([T.StructField(f.name, f.dataType) for f in log_schema.fields])
+    if not path_exists(spark, closing):
+        spark.createDataFrame([], log_schema).write.parquet(closing)
+    events = file_stream(spark, log_path, log_schema, max_files_per_trigger).unionByName(file_stream(spark, closing, log_schema))
+    query = (
+        new_messages_stream(events, requests)
+        .writeStream.foreachBatch(batch_writer(sink))
+        .outputMode("append")
+        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
         .trigger(availableNow=True)
         .start()
     )
+    run_available(query)
+    return query
+
+
+def _closing_rows(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/closing"
+
+
+def end_of_input(
+    spark: SparkSession, log_path: str, log_schema: T.StructType, requests: DataFrame, sink: str, checkpoint: str
+) -> StreamingQuery:
+    """Emit the items still held back, once the log is complete.
+
+    Adds a row to the stream that is late enough to close every open session.
+    Events written to the log later count only if they are newer than that.
+    """
+    last = spark.read.schema(log_schema).parquet(log_path).agg(F.max("emitted_at").alias("emitted_at"))
+    closing = last.filter("emitted_at is not null").select(
+        *(
+            (F.col("emitted_at") + F.expr(f"INTERVAL {2 * DELAY_MINUTES + 1} MINUTES")).alias(f.name)
+            if f.name == "emitted_at"
+            else F.lit(ENDED if f.name == "event_type" else None).cast(f.dataType).alias(f.name)
+            for f in log_schema.fields
+        )
+    )
+    closing.write.mode("append").parquet(_closing_rows(checkpoint))
+    return run_new_messages(spark, log_path, log_schema, requests, sink, checkpoint)
 
 
 def new_messages_from_stream(
-    spark: SparkSession, log_path: str, log_schema, requests: DataFrame, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    log_path: str,
+    log_schema: T.StructType,
+    requests: DataFrame,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    complete: bool = False,
 ) -> DataFrame:
-    run_available(start_new_messages(spark, log_path, log_schema, requests, sink, checkpoint, max_files_per_trigger))
+    """Everything emitted so far, after processing the log's new files.
+
+    With ``complete`` the log has ended and nothing is held back.
+    """
+    run_new_messages(spark, log_path, log_schema, requests, sink, checkpoint, max_files_per_trigger)
+    if complete:
+        end_of_input(spark, log_path, log_schema, requests, sink, checkpoint)
     return read_sink(spark, sink, NEW_MESSAGES)
 
 
-HISTORY = T.StructType(
+#: A message write: input messages (part 0, in array order) come before what the
+#: request produced (part 1, by seq).
+WRITES = T.StructType(
     [
         T.StructField("thread_id", T.StringType()),
-        T.StructField("pos", T.LongType()),
         T.StructField("message_id", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("request_id", T.StringType()),
+        T.StructField("part", T.IntegerType()),
+        T.StructField("idx", T.LongType()),
+        T.StructField("emitted_at", T.TimestampType()),
+        T.StructField("event_id", T.LongType()),
         T.StructField("role", T.StringType()),
         T.StructField("content", T.StringType()),
-        T.StructField("request_id", T.StringType()),
     ]
 )
 
 
-def _request_side(requests: DataFrame) -> DataFrame:
-    return ms.input_messages(requests).select(
-        "request_id", "received_at", ms.thread_of(requests).alias("thread_id"), "_input"
-    )
-
-
-def thread_contributions_stream(requests: DataFrame, events: DataFrame, max_request_time: str | None = None) -> DataFrame:
-    """Every message write as a row: input messages (kind 0, idx = position)
-    and produced-item events (kind 1, idx = seq), each with its thread and
-    its request's arrival time.
+def message_writes_stream(requests: DataFrame, events: DataFrame, max_request_time: str | None = None) -> DataFrame:
+    """Every message write of two streams as a row of ``WRITES``.
 
     Without ``max_request_time`` the join keeps every request and event in
     state, so any event finds its request however late it comes. Given a
@@ -164,151 +174,107 @@ def thread_contributions_stream(requests: DataFrame, events: DataFrame, max_requ
     if max_request_time is not None:
         requests = requests.withWatermark("received_at", max_request_time)
         events = events.withWatermark("emitted_at", max_request_time)
-    req = _request_side(requests)
-    inputs = req.select(
-        "thread_id", "request_id", "received_at", F.posexplode("_input").alias("idx", "m")
-    ).select(
+    req = ms.input_messages(requests).select(
+        "request_id", "received_at", ms.thread_of(requests).alias("thread_id"), "_input"
+    )
+    inputs = req.select("*", F.posexplode("_input").alias("pos", "m")).select(
         "thread_id",
-        "request_id",
-        F.lit(0).alias("kind"),
+        F.col("m.id").alias("message_id"),
         "received_at",
-        F.col("idx").cast("bigint").alias("idx"),
-        F.col("m.id").alias("item_id"),
+        "request_id",
+        F.lit(0).alias("part"),
+        F.col("pos").cast("bigint").alias("idx"),
+        F.lit(None).cast("timestamp").alias("emitted_at"),
+        F.lit(None).cast("bigint").alias("event_id"),
         F.col("m.role").alias("role"),
         F.col("m.content").alias("content"),
-        F.lit(None).cast("bigint").alias("event_id"),
     )
     done = events.filter(F.col("event_type") == F.lit(ms.DONE)).alias("e")
     r = req.select(
-        F.col("request_id").alias("_rid"),
-        "received_at",
-        "thread_id",
-        F.transform("_input", lambda m: m["id"]).alias("_ids"),
+        F.col("request_id").alias("_rid"), "received_at", "thread_id", F.transform("_input", lambda m: m["id"]).alias("_ids")
     )
     on = F.col("e.request_id") == F.col("_rid")
     if max_request_time is not None:
         bound = F.expr(f"INTERVAL {max_request_time}")
         on = on & F.col("e.emitted_at").between(F.col("received_at") - bound, F.col("received_at") + bound)
-    produced = done.join(r, on).filter(
-        ~F.coalesce(F.array_contains("_ids", F.col("e.item_id")), F.lit(False))
-    ).select(
+    echoed = F.coalesce(F.array_contains("_ids", F.col("e.item_id")), F.lit(False))
+    produced = done.join(r, on).filter(~echoed).select(
         "thread_id",
-        F.col("e.request_id").alias("request_id"),
-        F.lit(1).alias("kind"),
+        F.col("e.item_id").alias("message_id"),
         "received_at",
+        F.col("e.request_id").alias("request_id"),
+        F.lit(1).alias("part"),
         F.col("e.seq").cast("bigint").alias("idx"),
-        F.col("e.item_id").alias("item_id"),
+        F.col("e.emitted_at").alias("emitted_at"),
+        F.col("e.event_id").cast("bigint").alias("event_id"),
         F.col("e.role").alias("role"),
         F.col("e.content").alias("content"),
-        F.col("e.event_id").alias("event_id"),
     )
     return inputs.unionByName(produced)
 
 
-def history_from_contributions(contrib: DataFrame) -> DataFrame:
-    """Thread histories from message writes, as the batch ``thread_history``:
-    each produced item keeps its lowest-seq event, then the thread reducer."""
-    produced = (
-        contrib.filter(F.col("kind") == 1)
-        .groupBy("thread_id", "request_id", "item_id")
-        .agg(F.min(F.struct("idx", "event_id", "received_at", "role", "content")).alias("_e"))
-        .select("thread_id", "request_id", F.lit(1).alias("kind"), "_e.received_at", "_e.idx", "item_id", "_e.role", "_e.content")
+def thread_messages_stream(writes: DataFrame) -> DataFrame:
+    """One row per thread and message: where it first appeared, and its last write.
+
+    A produced message counts with the lowest-seq event of its request, so
+    among the events of one request the order of ``last`` runs backwards. Both
+    are a minimum and a maximum: rows seen twice change nothing.
+    """
+    at = lambda c: F.unix_micros(c)
+    backwards = F.when(F.col("part") == 0, F.struct("idx", F.lit(0).cast("bigint").alias("t"), F.lit(0).cast("bigint").alias("e"))).otherwise(
+        F.struct((-F.col("idx")).alias("idx"), (-at(F.col("emitted_at"))).alias("t"), (-F.col("event_id")).alias("e"))
     )
-    inputs = contrib.filter(F.col("kind") == 0).select("thread_id", "request_id", "kind", "received_at", "idx", "item_id", "role", "content")
-    writes = inputs.unionByName(produced).select(
-        "thread_id",
-        "request_id",
-        F.struct("received_at", "request_id", F.col("kind").alias("part"), "idx").alias("k"),
-        F.col("item_id").alias("message_id"),
-        "role",
-        "content",
+    order = ["received_at", "request_id", "part"]
+    return writes.groupBy("thread_id", "message_id").agg(
+        F.min(F.struct(*order, "idx")).alias("first_k"),
+        F.max(F.struct(*order, backwards.alias("place"), "role", "content")).alias("last"),
     )
-    msgs = ms.reduce_thread_messages(writes)
-    return ms.number_within_groups(msgs, "thread_id", "first_k", "pos").select(*[f.name for f in HISTORY.fields])
-
-
-THREAD_BUCKET = "thread_bucket"
-
-
-def _history_writer(contrib_sink: str, history_sink: str, buckets: int):
-    """foreachBatch function: store the batch's message writes partitioned by
-    thread bucket, then rebuild the threads it touched from all their writes
-    so far. The rebuild reads only the touched buckets, and the touched
-    threads come from the stored writes, so the batch is computed once."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch_dir = f"{contrib_sink}/{BATCH}={batch_id}"
-        bucket = F.pmod(F.xxhash64("thread_id"), F.lit(buckets))
-        batch.withColumn(THREAD_BUCKET, bucket).write.mode("overwrite").partitionBy(THREAD_BUCKET).parquet(batch_dir)
-        stored = T.StructType(batch.schema.fields + [T.StructField(THREAD_BUCKET, T.LongType())])
-        written = spark.read.schema(stored).parquet(batch_dir)
-        # at most ``buckets`` values
-        hit = [r[0] for r in written.select(THREAD_BUCKET).distinct().collect()]
-        touched = written.select("thread_id").distinct()
-        upto = (
-            spark.read.parquet(contrib_sink)
-            .filter((F.col(BATCH) <= batch_id) & F.col(THREAD_BUCKET).isin(hit))
-            .drop(BATCH, THREAD_BUCKET)
-        )
-        mine = upto.join(touched, "thread_id", "left_semi")
-        history_from_contributions(mine).write.mode("overwrite").parquet(f"{history_sink}/{BATCH}={batch_id}")
-
-    return write
 
 
-def start_thread_history(
+def thread_history_from_streams(
     spark: SparkSession,
     requests_path: str,
-    requests_schema,
+    requests_schema: T.StructType,
     log_path: str,
-    log_schema,
-    contrib_sink: str,
-    history_sink: str,
-    checkpoint: str,
+    log_schema: T.StructType,
+    out_dir: str,
     max_files_per_trigger: int | None = None,
     max_request_time: str | None = None,
-    thread_buckets: int = 64,
-):
+) -> DataFrame:
+    """Process what has arrived since the last run; returns all histories."""
+    writes, changes = f"{out_dir}/writes", f"{out_dir}/messages"
     requests = file_stream(spark, requests_path, requests_schema, max_files_per_trigger)
     events = file_stream(spark, log_path, log_schema, max_files_per_trigger)
-    contrib = thread_contributions_stream(requests, events, max_request_time)
-    return (
-        contrib.writeStream.foreachBatch(_history_writer(contrib_sink, history_sink, thread_buckets))
-        .option("checkpointLocation", checkpoint)
+    run_available(
+        message_writes_stream(requests, events, max_request_time)
+        .writeStream.foreachBatch(batch_writer(writes))
+        .option("checkpointLocation", f"{out_dir}/writes-checkpoint")
         .trigger(availableNow=True)
         .start()
     )
+    # A batch that was written again after a failure shows up twice here, which the aggregation absorbs.
+    run_available(
+        thread_messages_stream(file_stream(spark, f"{writes}/{BATCH}=*", WRITES))
+        .writeStream.foreachBatch(batch_writer(changes))
+        .outputMode("update")
+        .option("checkpointLocation", f"{out_dir}/messages-checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    return latest_histories(spark, changes)
 
 
-def latest_histories(spark: SparkSession, history_sink: str) -> DataFrame:
-    """The history of every thread as written by its newest batch."""
-    h = spark.read.parquet(history_sink)
-    newest = h.groupBy("thread_id").agg(F.max(BATCH).alias(BATCH))
-    return h.join(newest, ["thread_id", BATCH]).drop(BATCH)
-
-
-def thread_history_from_streams(
-    spark: SparkSession,
-    requests_path: str,
-    requests_schema,
-    log_path: str,
-    log_schema,
-    out_dir: str,
-    max_files_per_trigger: int | None = None,
-    max_request_time: str | None = None,
-) -> DataFrame:
-    q = start_thread_history(
-        spark,
-        requests_path,
-        requests_schema,
-        log_path,
-        log_schema,
-        f"{out_dir}/contributions",
-        f"{out_dir}/history",
-        f"{out_dir}/checkpoint",
-        max_files_per_trigger,
-        max_request_time,
+def latest_histories(spark: SparkSession, changes: str) -> DataFrame:
+    """Every thread's history from the changed messages of all batches."""
+    newest = F.max_by(F.struct("first_k", "last"), BATCH).alias("m")
+    messages = spark.read.parquet(changes).groupBy("thread_id", "message_id").agg(newest).select(
+        "thread_id",
+        "message_id",
+        "m.first_k",
+        F.col("m.last.role").alias("role"),
+        F.col("m.last.content").alias("content"),
+        F.col("m.last.request_id").alias("request_id"),
+    )
+    return ms.number_within_groups(messages, "thread_id", "first_k", "pos").select(
+        "thread_id", "pos", "message_id", "role", "content", "request_id"
     )
-    run_available(q)
-    return latest_histories(spark, f"{out_dir}/history")
