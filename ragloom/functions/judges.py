@@ -7,19 +7,22 @@ deterministic lexical rules built from native expressions, so they run in
 the JVM and make evaluation runs reproducible. They check the data flow and
 say nothing about model quality.
 
-Python judges and models are wrapped by ``batch_judge`` / ``batch_model`` into
-Arrow iterator UDFs that load once per task.
+Python judges and models run in Arrow UDFs that load once per task and survive
+failed calls (``ragloom.functions.calls``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ragloom.functions.calls import batch_call
+
 VERDICT = T.StructType([T.StructField("value", T.BooleanType()), T.StructField("rationale", T.StringType())])
 
 
@@ -93,15 +96,41 @@ def overlap_judge(threshold: float = 0.3, what: str = "question words") -> Overl
 
 def batch_judge(fn: Callable[[pd.Series, pd.Series], tuple[pd.Series, pd.Series]]):
     """Wrap a Python batch judge ``fn(probes, targets) -> (values, rationales)``
-    as a column judge running in an Arrow UDF."""
+    as a column judge running in an Arrow UDF.
+
+    A row whose call fails gets a null value and the error as its rationale.
+    """
+
+    def verdicts(probes: pd.Series, targets: pd.Series) -> list:
+        return [{"value": v, "rationale": r} for v, r in zip(*fn(probes, targets))]
+
+    judge = batch_call(verdicts, VERDICT)
+
+    def column(probe: Column, target: Column) -> Column:
+        found = judge(probe, target)
+        return F.struct(
+            found["answer"]["value"].alias("value"), F.coalesce(found["answer"]["rationale"], found["error"]).alias("rationale")
+        )
+
+    return column
 
-    @F.pandas_udf(VERDICT)
-    def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for probes, targets in batches:
-            values, rationales = fn(probes, targets)
-            yield pd.DataFrame({"value": values, "rationale": rationales})
 
-    return lambda probe, target: judge(probe, target)
+class DescriptionJudge:
+    """Stand-in for a judge that is asked whether a question needs a tool.
+
+    True when at least ``least`` distinct words of the question occur in the
+    tool's name or description, leaving out words of up to three letters.
+    """
+
+    def __init__(self, least: int = 1):
+        self.least = least
+
+    def __call__(self, questions: pd.Series, names: pd.Series, descriptions: pd.Series) -> pd.Series:
+        def known(text: str | None) -> set[str]:
+            return {w for w in re.findall(r"[^\W_]+", (text or "").lower()) if len(w) > 3}
+
+        rows = zip(questions, names, descriptions)
+        return pd.Series([len(known(q) & (known(n) | known(d))) >= self.least for q, n, d in rows])
 
 
 # A model answers a batch: ``model(prompts, inputs) -> answers`` where inputs
@@ -118,17 +147,3 @@ class LeadModel:
 
     def __call__(self, prompts: pd.Series, inputs: pd.Series) -> pd.Series:
         return inputs.map(lambda t: " ".join(str(t).split()[: self.max_words]) if t is not None else "")
-
-
-def batch_model(model: Model):
-    """Arrow iterator UDF applying ``model`` to (prompt, input) columns."""
-
-    @F.pandas_udf(T.StringType())
-    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        load = getattr(model, "load", None)
-        if load is not None:
-            load()
-        for prompts, inputs in batches:
-            yield pd.Series(model(prompts, inputs), index=prompts.index).astype(object)
-
-    return run

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ragloom.functions.judges import Model, batch_model
+from ragloom.functions.calls import batch_call
+from ragloom.functions.judges import Model
 from ragloom.sources.store import materialize, ship_package
 
 # Prompt templates of the preset functions; {text} is the input column and
@@ -43,11 +44,13 @@ def render(template: str, text: F.Column, **params) -> F.Column:
 
 
 def apply_prompt(df: DataFrame, text_col: str, template: str, model: Model, out: str = "response", **params) -> DataFrame:
-    """Adds ``out``: the model's answer to the rendered prompt of each row."""
+    """Adds ``out``, the model's answer to the rendered prompt of each row, and
+    ``<out>_error``, why its call failed. One of the two is null."""
     ship_package(df.sparkSession)
     prompt = render(template, F.col(text_col), **params)
-    res = df.withColumn(out, batch_model(model)(prompt, F.col(text_col)))
-    return materialize(res, "prompt-answers")
+    asked = df.select("*", batch_call(model)(prompt, F.col(text_col)).alias("_call"))
+    answers = {out: F.col("_call.answer"), f"{out}_error": F.col("_call.error")}
+    return materialize(asked.withColumns(answers).drop("_call"), "prompt-answers")
 
 
 def summarize(df: DataFrame, text_col: str, model: Model, max_words: int = 50, out: str = "summary") -> DataFrame:

@@ -10,14 +10,16 @@ scorer.
 
 from __future__ import annotations
 
+import datetime
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ragloom.functions.calls import batch_call
 from ragloom.functions.text import md5_id
 from ragloom.operators.curation import eval_record
 from ragloom.sources.store import materialize, ship_package
@@ -87,6 +89,22 @@ def chat_request(question: F.Column) -> F.Column:
     )
 
 
+def ask_agent(df: DataFrame, model: Model, question: str, context: str | None = None) -> DataFrame:
+    """``df`` with ``response`` and ``error``, one of which is null.
+
+    Each row's question goes to the model as a single user message. A failed
+    call costs no other row its answer. The answers are written before they are
+    returned, so that no later action calls the model again. ``context``, when
+    given, names a column passed to the model beside the request (for
+    retrieval-augmented models).
+    """
+    ship_package(df.sparkSession)
+    call = batch_call(model if context else lambda requests, _: model(requests))
+    asked = df.select("*", call(chat_request(F.col(question)), F.col(context) if context else F.lit(None).cast("string")).alias("_call"))
+    answers = {"response": F.col("_call.answer"), "error": F.col("_call.error")}
+    return materialize(asked.withColumns(answers).drop("_call"), "predictions")
+
+
 def batch_predict(
     eval_set: DataFrame,
     model: Model,
@@ -95,35 +113,35 @@ def batch_predict(
 ) -> DataFrame:
     """Send every evaluation question to the model once and keep its answer.
 
-    Each question becomes a single user message. ``trace_id`` is derived from
-    the run id, the record and its number among equal records, so every
-    prediction has its own id and a retried task gives the same ids. The model runs inside ``mapInPandas`` on Arrow batches, and
-    the predictions are written before they are returned so that no later
-    action calls the model again. ``context``, when given, names a column
-    passed to the model beside the request (for retrieval-augmented models).
+    ``trace_id`` is derived from the run id, the record and its number among
+    equal records, so every prediction has its own id and a retried task gives
+    the same ids. See ``ask_agent`` for failed calls and ``context``.
     """
     run = run_id or uuid.uuid4().hex[:12]
-    ship_package(eval_set.sparkSession)
     base = eval_set.select(
         F.col("inputs.question").alias("question"),
         F.col("expectations.expected_response").alias("expected_response"),
-        *([F.col(context).alias("context")] if context else [F.lit(None).cast("string").alias("context")]),
-    ).withColumn("request", chat_request(F.col("question")))
-    equal = Window.partitionBy("request", "expected_response").orderBy("context")
-    parts = F.concat_ws("#", F.lit(run), F.row_number().over(equal), "request", "expected_response")
+        (F.col(context) if context else F.lit(None).cast("string")).alias("context"),
+    )
+    equal = Window.partitionBy("question", "expected_response").orderBy("context")
+    parts = F.concat_ws("#", F.lit(run), F.row_number().over(equal), chat_request(F.col("question")), "expected_response")
     base = base.withColumn("trace_id", F.concat(F.lit("tr-"), F.lpad(F.hex(md5_id(parts)), 16, "0")))
+    answered = ask_agent(base, model, "question", "context" if context else None)
+    return answered.select("trace_id", "question", "expected_response", "response", "error")
+
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            answers = model(pdf["request"]) if not context else model(pdf["request"], pdf["context"])
-            out = pdf[["trace_id", "question", "expected_response"]].copy()
-            out["response"] = pd.Series(answers, index=pdf.index).astype(object)
-            yield out
-
-    schema = "trace_id string, question string, expected_response string, response string"
-    return materialize(base.mapInPandas(predict, schema), "predictions")
+def unanswered(sources: DataFrame, answers: DataFrame, run_at: datetime.datetime) -> DataFrame:
+    """``record_id, question, n_failed`` of the golden records that the run of
+    ``run_at`` left without an answer: skipped ones and those whose calls failed."""
+    tried = answers.filter(F.col("run_at") == F.lit(run_at)).groupBy("record_id").agg(
+        F.count("*").alias("n_failed"), F.count("response").alias("n_answered")
+    )
+    return (
+        sources.filter(F.col("added_at") < F.lit(run_at))
+        .join(tried, "record_id", "left")
+        .filter(F.coalesce("n_answered", F.lit(0)) == 0)
+        .select("record_id", "question", F.coalesce("n_failed", F.lit(0)).cast("bigint").alias("n_failed"))
+    )
 
 
 def _assessment(trace_id: F.Column, scorer: str, value: F.Column, rationale: F.Column, source_id: str) -> list[F.Column]:

@@ -6,17 +6,23 @@ tool is correct (and failed when its outcome is not success), every repeat
 and every other call is incorrect, and needed tools never called are
 missing. A trace passes when nothing is incorrect, failed or missing.
 
-All of it is native Spark: two aggregations keyed by trace, with the tool
-catalogue turned into a literal expression instead of a join.
+The tool catalogue becomes a literal expression instead of a join, and the
+counts are two aggregations keyed by trace.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ragloom.functions.calls import batch_call
 from ragloom.functions.payloads import is_object, json_field_text, parse
 from ragloom.operators.messages import number_within_groups
+from ragloom.sources.store import materialize, ship_package
 
 PYTHON_TOOL = "execute_python_code"
 PYTHON_FAILURE = "Python code execution failed"
@@ -33,6 +39,10 @@ SOURCE_ID = "tool_usage_scorer"
 # configuration, never data that grows with the traces.
 MAX_CATALOG = 10_000
 
+# A judge takes questions, tool names and tool descriptions and tells for each
+# row whether the question needs the tool.
+ToolJudge = Callable[[pd.Series, pd.Series, pd.Series], pd.Series]
+
 
 def tool_calls(spans: DataFrame, span_types: tuple[str, ...] = ("TOOL",)) -> DataFrame:
     """One row per tool span, numbered within its trace by span order.
@@ -110,38 +120,48 @@ def keyword_required(question: F.Column, tools: DataFrame) -> F.Column:
     return F.array_compact(F.array(*picks))
 
 
-def required_tools(traces: DataFrame, tools: DataFrame, judge=None) -> DataFrame:
-    """One row per (trace, catalogue tool) with the judge's verdict.
+def required_tools(traces: DataFrame, tools: DataFrame, judge: ToolJudge) -> DataFrame:
+    """One row per trace and catalogue tool: does its question need the tool?
 
-    ``judge`` maps (question column, tools) to an array column of required
-    names; the default is the keyword stand-in.
+    ``judge`` is asked once per distinct question and tool, and is given the
+    tool's description. ``required`` is null where the call failed, with the
+    reason in ``error``, and for traces without a question. The verdicts are
+    written once, so no later action asks again.
     """
-    judge = judge or keyword_required
-    req = traces.select("trace_id", judge(F.col("question"), tools).alias("_req"))
-    return _required_rows(req, tools.select("tool_name").distinct())
-
-
-def _required_rows(req: DataFrame, names: DataFrame) -> DataFrame:
-    catalog = [r[0] for r in names.limit(MAX_CATALOG + 1).collect()]
+    ship_package(traces.sparkSession)
+    catalog = tools.groupBy("tool_name").agg(F.max("tool_description")).limit(MAX_CATALOG + 1).collect()
     if len(catalog) > MAX_CATALOG:
         raise ValueError(f"tool catalogue holds more than {MAX_CATALOG} tools")
-    rows = F.array(
-        *[
-            F.struct(F.lit(n).alias("tool_name"), F.array_contains("_req", F.lit(n)).alias("required"))
-            for n in sorted(catalog)
-        ]
+    every = F.array(*(F.struct(F.lit(n).alias("tool_name"), F.lit(d).cast("string").alias("description")) for n, d in sorted(catalog, key=str)))
+    if not catalog:
+        every = every.cast("array<struct<tool_name: string, description: string>>")
+    # Dealt out anew, as a few long questions can take most of the time.
+    pairs = traces.select("question").filter("question is not null").distinct().select("question", F.inline(every))
+    asked = pairs.repartition("question", "tool_name").select(
+        "question", "tool_name", batch_call(judge, T.BooleanType())("question", "tool_name", "description").alias("_call")
+    )
+    verdicts = materialize(asked.select("question", "tool_name", F.col("_call.answer").alias("required"), "_call.error"), "tool-verdicts")
+    return (
+        traces.select("trace_id", "question", F.inline(every))
+        .join(verdicts, ["question", "tool_name"], "left")
+        .select("trace_id", "tool_name", "required", "error")
     )
-    return req.select("trace_id", F.inline(rows))
 
 
-def compare_tool_usage(traces: DataFrame, calls: DataFrame, tools: DataFrame, judge=None) -> DataFrame:
+def compare_tool_usage(traces: DataFrame, calls: DataFrame, tools: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Correct, incorrect, failed and missing tool calls per trace.
 
     Calls of traces not in ``traces`` are ignored; traces without calls get
-    zeros apart from their missing tools.
+    zeros apart from their missing tools. The needed tools are those of
+    ``verdicts`` (from ``required_tools``; a tool without a verdict is not
+    needed), by default those that ``keyword_required`` finds.
     """
-    judge = judge or keyword_required
-    req = traces.select("trace_id", judge(F.col("question"), tools).alias("required"))
+    if verdicts is None:
+        req = traces.select("trace_id", keyword_required(F.col("question"), tools).alias("required"))
+    else:  # at most one name per catalogue tool meets in a list
+        needed = verdicts.filter("required").groupBy("trace_id").agg(F.collect_set("tool_name").alias("required"))
+        none = F.array().cast("array<string>")
+        req = traces.select("trace_id").join(needed, "trace_id", "left").select("trace_id", F.coalesce("required", none).alias("required"))
     per_name = (
         tool_call_outcome(calls)
         .groupBy("trace_id", "tool_name")

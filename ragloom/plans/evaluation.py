@@ -8,6 +8,7 @@ text. Judges are the lexical stand-ins of ``ragloom.functions.judges``.
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ragloom.functions import registry as reg
 from ragloom.functions.judges import LeadModel, overlap_judge
+from ragloom.functions.text import md5_id
 from ragloom.operators import evaluation as ev
 from ragloom.operators import index as ix
 from ragloom.operators import ingest as ing
@@ -78,6 +80,12 @@ def retrieve_context(questions: DataFrame, index: DataFrame, embedder, k: int =
     return hits.join(qv.select(F.col("_qid").alias("query_id"), "question"), "query_id").drop("query_id")
 
 
+def joined_context(hits: DataFrame) -> DataFrame:
+    """``question, context``: the few chunks retrieved for a question, in rank order."""
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "content")))
+    return hits.groupBy("question").agg(F.array_join(F.transform(ranked, lambda s: s["content"]), "\n").alias("context"))
+
+
 @dataclass
 class Prediction:
     predictions: DataFrame
@@ -88,9 +96,7 @@ def predict_with_retrieval(records: DataFrame, index: DataFrame, embedder, model
     """Answer every evaluation record once, with retrieved context."""
     model = model or ContextLeadModel()
     hits = materialize(retrieve_context(records.select(F.col("inputs.question").alias("question")), index, embedder, k), "eval-hits")
-    ctx = hits.groupBy("question").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", "content"))), lambda s: s["content"]), "\n").alias("context")
-    )
+    ctx = joined_context(hits)
     with_ctx = records.join(ctx, F.col("inputs.question") == ctx["question"], "left").drop("question")
     preds = ev.batch_predict(with_ctx, model, run_id=run_id, context="context")
     trace_hits = preds.select("trace_id", "question").join(hits, "question").select(
@@ -113,6 +119,48 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_with_retrieval(_golden_records(spark, data_dir), _crawl_index(spark, data_dir, embedder), embedder).predictions
 
 
+def resume_evaluation_run_job(
+    sources: DataFrame, answers_path: str, agent: ev.Model, run_at: datetime.datetime | None = None, context: str | None = None
+) -> DataFrame:
+    """Ask the questions that an evaluation run left without an answer.
+
+    ``answers_path`` is the Parquet folder of stored answers. The run is that
+    of ``run_at``, by default the latest one. New answers and failed calls (with
+    a null response) are added to it, so a rerun asks only what failed again.
+    Returns ``record_id, question, n_failed, response, error``.
+    """
+    spark = sources.sparkSession
+    answers = spark.read.parquet(answers_path)
+    run_at = run_at or answers.agg(F.max("run_at")).first()[0]
+    if run_at is None:
+        due = ev.unanswered(sources, answers, datetime.datetime(1970, 1, 1)).limit(0)
+    else:
+        due = ev.unanswered(sources, answers, run_at)
+    if context:
+        due = due.join(sources.select("record_id", context), "record_id")
+    asked = ev.ask_agent(due, agent, "question", context)
+    # A call's id depends on the record, the run and how often it had failed, so a retried write gives the same ids.
+    call = F.concat_ws("#", "record_id", F.lit(str(run_at)), "n_failed")
+    made = {"answer_id": md5_id(call), "record_id": F.col("record_id"), "run_at": F.lit(run_at), "response": F.col("response")}
+    rows = asked.select(*(made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in answers.schema.fields))
+    rows.write.mode("append").parquet(answers_path)
+    return asked.select("record_id", "question", "n_failed", "response", "error")
+
+
+def resume_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish the latest evaluation run over a copy of the stored answers.
+
+    The stand-in agent answers from the chunks closest to each question.
+    """
+    answers = new_dir(spark, "golden-answers")
+    read_table(spark, data_dir, "golden_answers").write.parquet(answers)
+    sources = read_table(spark, data_dir, "golden_sources")
+    embedder = default_embedder()
+    hits = retrieve_context(sources, _crawl_index(spark, data_dir, embedder), embedder)
+    with_context = sources.join(joined_context(hits), "question", "left")
+    return resume_evaluation_run_job(with_context, answers, ContextLeadModel(), context="context")
+
+
 def retrieval_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each trace's retrieved chunks judged relevant to its query."""
     hits = retrieved_documents(read_table(spark, data_dir, "trace_spans"))
@@ -166,7 +214,7 @@ def agent_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_prompt(spark: SparkSession, data_dir: str, max_words: int = 30) -> DataFrame:
     """Summaries of every document text from the extractive stand-in model."""
     docs = ing.spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
-    return reg.summarize(docs, "text", LeadModel(max_words), max_words).select("doc_id", "summary")
+    return reg.summarize(docs, "text", LeadModel(max_words), max_words).select("doc_id", "summary", "summary_error")
 
 
 STAND_IN_TOOLS = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ragloom.functions.judges import DescriptionJudge
 from ragloom.operators import evaluation as ev
 from ragloom.operators import tools as tl
 from ragloom.plans.curation import load_traces
@@ -28,8 +29,8 @@ def tool_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def required_tools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyword stand-in verdict for every trace question and catalogue tool."""
-    return tl.required_tools(load_traces(spark, data_dir), read_table(spark, data_dir, "tool_catalog"))
+    """The stand-in judge's verdict for every trace question and catalogue tool."""
+    return tl.required_tools(load_traces(spark, data_dir), read_table(spark, data_dir, "tool_catalog"), DescriptionJudge())
 
 
 def compare_tool_usage(spark: SparkSession, data_dir: str) -> DataFrame:
