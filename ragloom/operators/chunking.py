@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from ragloom.functions import html as H
 from ragloom.functions.text import PIECE_PATTERN, count_tokens, lstrip, md5_id, strip
 from ragloom.operators.ingest import spread
+from ragloom.sources.store import materialize
 
 MAX_CHUNK = 500
 MIN_CHUNK = 20
@@ -121,7 +122,8 @@ def sections_udf(headers: tuple[str, ...] = ("h1",)):
                 errs.append(f"{type(e).__name__}: {e}")
         return pd.DataFrame({"sections": out, "error": errs})
 
-    return sections
+    # Spark may run a deterministic function again wherever its column is used.
+    return sections.asNondeterministic()
 
 
 def with_sections(docs: DataFrame, text_col: str = "text", key: str = "url", headers: tuple[str, ...] = ("h1",)) -> DataFrame:
@@ -221,11 +223,12 @@ def chunk_documents(
     Returns ``(chunks, rejects)``. ``chunk_pos`` numbers a document's kept
     chunks by pack and then window; the id hashes ``url || '#' || chunk_pos``.
     Null or empty texts give nothing; documents whose HTML step fails go to
-    ``rejects`` with the error.
+    ``rejects`` with the error. The sections are written once, so that both
+    tables come from one parse.
     """
     _check(max_chunk_size, chunk_overlap)
     usable = docs.filter(F.col(text_col).isNotNull() & (F.col(text_col) != F.lit("")))
-    s = with_sections(usable, text_col, key, headers)
+    s = materialize(with_sections(usable.select(key, text_col), text_col, key, headers).select(key, "_sec"), "sections")
     ok = s.filter(F.col("_sec.error").isNull()).select(
         key, F.transform(pack(F.col("_sec.sections"), max_chunk_size), token_pieces).alias("_pp")
     )

@@ -9,6 +9,8 @@ comparing crawls, reporting failures) is native Spark.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +74,8 @@ def article_udf(tag: str = DEFAULT_TAG, css_class: str = DEFAULT_CLASS):
     def article(page: pd.Series) -> pd.Series:
         return pd.Series([H.extract_article(p, tag, css_class) for p in page], dtype=object)
 
-    return article
+    # Spark may run a deterministic function again wherever its column is used.
+    return article.asNondeterministic()
 
 
 def with_article(pages: DataFrame, html_col: str = "html", tag: str = DEFAULT_TAG, css_class: str = DEFAULT_CLASS, key: str | None = None) -> DataFrame:
@@ -141,6 +144,44 @@ def page_changes(fetches: DataFrame, old: int = 3, new: int = 4, tag: str = DEFA
     return j.select("url", change.alias("change_type"), "old_text", "new_text").filter(F.col("change_type").isNotNull())
 
 
+def crawl_outcomes(fetches: DataFrame, tag: str = DEFAULT_TAG, css_class: str = DEFAULT_CLASS) -> DataFrame:
+    """``crawl_id, url, gone, text``: what the last attempt for each url says.
+
+    ``text`` is its article, if any. ``gone`` tells that the page does not exist
+    any more; without article or ``gone`` the page merely failed to load.
+    """
+    last = F.max_by(F.struct("http_status", "html"), F.struct("attempt", "fetch_id")).alias("last")
+    attempts = fetches.groupBy("crawl_id", "url").agg(last).select(
+        "crawl_id",
+        "url",
+        (F.col("last.http_status") == 404).alias("gone"),
+        F.when(F.col("last.http_status") == 200, F.col("last.html")).alias("html"),
+    )
+    return with_article(attempts, "html", tag, css_class, key="url").select("crawl_id", "url", "gone", "text")
+
+
+def refreshed_documents(stored: DataFrame, outcomes: DataFrame, crawls: Sequence[int]) -> DataFrame:
+    """The document table ``url, text, crawl_id`` after ``crawls``, in ascending order.
+
+    A url takes the article of the latest crawl that has one, or else keeps the
+    stored one. It stays only if every crawl after that one tried it and merely
+    failed to load it.
+    """
+    places = F.create_map(*(F.lit(x) for i, c in enumerate(sorted(set(crawls)), 1) for x in (c, i)))
+    steps = outcomes.filter(F.col("crawl_id").isin(*set(crawls))).select("url", "text", "crawl_id", "gone", places[F.col("crawl_id")].alias("step"))
+    rows = steps.unionByName(stored.select("url", "text", "crawl_id", F.lit(False).alias("gone"), F.lit(0).alias("step")))
+    has_text = F.col("text").isNotNull()
+    return (
+        rows.groupBy("url")
+        .agg(
+            F.max_by(F.when(has_text, F.struct("step", "text", "crawl_id")), F.when(has_text, F.col("step"))).alias("last"),
+            F.collect_list(F.when(~has_text & ~F.col("gone"), F.col("step"))).alias("failed"),  # one per crawl at most
+        )
+        .filter(F.size(F.filter("failed", lambda step: step > F.col("last.step"))) == len(set(crawls)) - F.col("last.step"))
+        .select("url", "last.text", "last.crawl_id")
+    )
+
+
 def listed_urls(sitemap_rows: DataFrame) -> DataFrame:
     """Listed urls with surrounding white space removed, one row per listing."""
     return sitemap_rows.select("sitemap_id", "pos", strip("url").alias("url"))

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ragloom.functions.payloads import as_array, is_json_null, is_string, parse
-from ragloom.sources.store import shared_dir
+from ragloom.operators.groups import number_within_groups
 
 DONE = "response.output_item.done"
 
@@ -162,41 +162,6 @@ def reduce_thread_messages(contrib: DataFrame) -> DataFrame:
     )
 
 
-def number_within_groups(df: DataFrame, group: str, order: str, out: str, partitions: int | None = None) -> DataFrame:
-    """1-based position of each row within its group, by ``order``.
-
-    A window over the group would sort a whole group in one task, and one
-    conversation can hold a large share of all messages. Instead the rows are
-    range-partitioned on (group, order), so a large group spans several
-    partitions; each partition numbers its rows locally and adds the count of
-    the group's rows in earlier partitions.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_dir(spark)
-    # Range bounds come from a sample, so the partition of a row is only
-    # stable within one evaluation: pin it with a reliable checkpoint before
-    # the local numbering and the counts both read it.
-    ranged = (
-        df.repartitionByRange(n, F.col(group), F.col(order))
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(group, "_pid").orderBy(order))
-    )
-    counts = ranged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off",
-        F.sum("_n").over(Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(group, "_pid", F.coalesce(F.col("_off"), F.lit(0)).alias("_off"))
-    return (
-        local.join(offsets, [group, "_pid"])
-        .withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint"))
-        .drop("_pid", "_local", "_off")
-    )
-
-
 def thread_history(requests: DataFrame, new_msgs: DataFrame) -> DataFrame:
     """Every thread's message history: one row per (thread_id, pos).
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ragloom.functions.calls import batch_call
 from ragloom.functions.payloads import is_object, json_field_text, parse
-from ragloom.operators.messages import number_within_groups
+from ragloom.operators.groups import number_within_groups
 from ragloom.sources.store import materialize, ship_package
 
 PYTHON_TOOL = "execute_python_code"

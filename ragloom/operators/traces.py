@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ragloom.functions.payloads import parse, question_of, response_of
+from ragloom.operators.groups import covered_length
 
 TRACE_COLUMNS = ("trace_id", "question", "response", "timestamp")
 
@@ -180,6 +181,44 @@ def retrieved_documents(spans: DataFrame, span_type: str = "RETRIEVER") -> DataF
     )
 
 
+def span_time_breakdown(spans: DataFrame) -> DataFrame:
+    """Per kind of step: how often it ran, its total time and its own time.
+
+    A step's own time is what no step that it started covers. Time covered by
+    several of them is taken off once, and time they run beyond it is not.
+    Spans without an end, or with one before their start, are left out.
+    """
+    timed = (
+        spans.filter(F.col("end_time_ms") >= F.col("start_time_ms"))
+        .dropDuplicates(["trace_id", "span_id"])
+        .select("trace_id", "span_id", "parent_span_id", "span_type", "name", F.col("start_time_ms").alias("start"), F.col("end_time_ms").alias("end"))
+    )
+    key = F.struct("trace_id", "span_id").alias("span")
+    parents = timed.select("trace_id", F.col("span_id").alias("parent_span_id"), F.col("start").alias("from"), F.col("end").alias("to"))
+    inside = (
+        timed.filter(F.col("parent_span_id") != F.col("span_id"))
+        .join(parents, ["trace_id", "parent_span_id"])
+        .select(
+            F.struct("trace_id", F.col("parent_span_id").alias("span_id")).alias("span"),
+            F.greatest("start", "from").alias("start"),
+            F.least("end", "to").alias("end"),
+        )
+        .filter(F.col("end") > F.col("start"))
+    )
+    covered = covered_length(inside, "span", "start", "end")
+    length = F.col("end") - F.col("start")
+    return (
+        timed.select("span_type", "name", key, length.alias("length"))
+        .join(covered, "span", "left")
+        .groupBy("span_type", "name")
+        .agg(
+            F.count("*").alias("n_spans"),
+            F.sum("length").alias("total_ms"),
+            F.sum(F.col("length") - F.coalesce("covered", F.lit(0))).alias("own_ms"),
+        )
+    )
+
+
 def trace_latency_report(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per trace start day and status: traces, timed traces, and approximate
     p50/p95 and the maximum of ``execution_time_ms``, over the latest export

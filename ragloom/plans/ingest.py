@@ -7,6 +7,7 @@ answered.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,29 @@ def ingest_corpus(spark: SparkSession, data_dir: str, crawl: int = 4) -> DataFra
     return res.documents
 
 
+def refresh_corpus_job(fetches: DataFrame, target: VersionedTable, crawls: Sequence[int] | None = None) -> DataFrame:
+    """Bring the document table up to date with ``crawls`` (default: all), oldest first.
+
+    Pages that merely failed to load keep their article, and pages that are gone
+    leave the table. Writes one new version, or fails and writes nothing when no
+    document would be left. Applying the latest crawl again changes nothing.
+    """
+    if crawls is None:  # a handful: one crawl a month
+        crawls = [r[0] for r in fetches.select("crawl_id").distinct().collect()]
+    stored = target.read() if target.exists() else target.spark.createDataFrame([], "url string, text string, crawl_id int")
+    outcomes = materialize(ing.crawl_outcomes(fetches.filter(F.col("crawl_id").isin(*crawls))), "crawl-outcomes")
+    docs = ing.refreshed_documents(stored, outcomes, crawls) if crawls else stored
+    if docs.isEmpty():
+        raise NoDocuments("no document would be left; nothing written")
+    return target.read(target.write_version(docs))
+
+
+def refresh_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document table after applying every crawl to an empty one."""
+    target = VersionedTable(spark, new_dir(spark, "documents"))
+    return refresh_corpus_job(read_table(spark, data_dir, "crawl_fetches"), target)
+
+
 # SQL twin (DuckDB) of fetch_pages for crawl 4, over the tables as views.
 FETCH_PAGES_SQL = """
 SELECT crawl_id, url, count(*) AS attempts,

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ragloom.operators import messages as ms
+from ragloom.operators.groups import number_within_groups
 from ragloom.sources.store import path_exists
 from ragloom.streaming.common import BATCH, batch_writer, file_stream, read_sink, run_available
 
@@ -275,6 +276,6 @@ def latest_histories(spark: SparkSession, changes: str) -> DataFrame:
         F.col("m.last.content").alias("content"),
         F.col("m.last.request_id").alias("request_id"),
     )
-    return ms.number_within_groups(messages, "thread_id", "first_k", "pos").select(
+    return number_within_groups(messages, "thread_id", "first_k", "pos").select(
         "thread_id", "pos", "message_id", "role", "content", "request_id"
     )

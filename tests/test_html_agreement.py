@@ -1,9 +1,11 @@
 """The HTML helpers agree with independent versions built on html.parser,
 over every successfully fetched page of the tables."""
 
+import time
 from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
+import pytest
 
 from ragloom.functions import html as H
 
@@ -112,3 +114,25 @@ def test_articles_and_sections_agree(sf001):
             n_articles += 1
             assert H.html_sections(art) == parser_sections(art)
     assert n_articles > 0
+
+
+@pytest.mark.parametrize("piece", ['<a title="x ', "<b c='", "<!x", "<script ", '<p "\'>', "<"])
+def test_time_grows_in_proportion_to_the_page(piece):
+    """Made-up pages whose tags or quotes never close."""
+
+    def seconds(n):
+        page = piece * n
+        best = []
+        for _ in range(3):
+            began = time.perf_counter()
+            H.html_sections(page)
+            H.extract_article(page)
+            best.append(time.perf_counter() - began)
+        return min(best)
+
+    assert seconds(80_000) < 40 * seconds(8_000) + 0.05  # a quadratic scan takes 100 times as long
+
+
+def test_unclosed_tags_are_text():
+    assert H.html_sections('<h1>a</h1><p title="never closed>b</p> <i>c</i>') == ['a\n<p title="never closed>b\nc']
+    assert H.html_sections("1 < 2 <b") == ["1 < 2 <b"]

@@ -3,9 +3,12 @@
 import datetime as dt
 import tempfile
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ragloom.operators import ingest as ing
+from ragloom.plans import chunking
 from ragloom.plans import ingest as plan
 from ragloom.sources.fetch import HttpFetcher, RecordedResponses, fetch_pages
 from ragloom.sources.store import VersionedTable
@@ -129,3 +132,64 @@ def test_host_gate_caps_requests_per_host():
     with ThreadPoolExecutor(16) as pool:
         list(pool.map(lambda u: f.fetch_one(get, u, gate), urls))
     assert max(peak.values()) <= 2
+
+
+def _crawl(n, **outcomes):
+    """Made-up attempts of one crawl: an article text, or a status without one."""
+    rows = []
+    for i, (url, out) in enumerate(outcomes.items()):
+        status, html = (200, _page(out)) if isinstance(out, str) else (out, None)
+        rows.append((n * 100 + 2 * i, n, 1, url, T0, 1, 429, None, None))
+        rows.append((n * 100 + 2 * i + 1, n, 1, url, T0, 2, status, "text/html", html))
+    return rows
+
+
+def test_refresh_follows_every_crawl(spark):
+    rows = [
+        *_crawl(1, kept="k1", edited="e1", gone="g1", unlisted="u1", back="b1", never=500),
+        *_crawl(2, kept=500, edited="e2", gone=404, back=404, never=301),
+        *_crawl(3, kept=429, edited=500, gone=500, unlisted=500, back="b3", never=500),
+    ]
+    fetches = spark.createDataFrame(rows, FETCH_COLS)
+    table = lambda: VersionedTable(spark, f"{tempfile.mkdtemp(prefix='refresh-')}/docs")
+    rows_of = lambda df: sorted((r.url, r.text.split(">")[1].split("<")[0], r.crawl_id) for r in df.collect())
+    want = [("back", "b3", 3), ("edited", "e2", 2), ("kept", "k1", 1)]
+
+    whole = table()
+    assert rows_of(plan.refresh_corpus_job(fetches, whole)) == want
+    assert whole.versions() == [0]
+    # one run equals one run per crawl, and the last crawl applied again changes nothing
+    steps = table()
+    states = [rows_of(plan.refresh_corpus_job(fetches, steps, [c])) for c in (1, 2, 3, 3)]
+    assert states[2:] == [want, want]
+    assert states[1] == [("edited", "e2", 2), ("kept", "k1", 1)]
+    with pytest.raises(plan.NoDocuments):
+        plan.refresh_corpus_job(fetches, steps, [4])
+    with pytest.raises(plan.NoDocuments):
+        plan.refresh_corpus_job(fetches.limit(0), table())
+    assert steps.versions() == [0, 1, 2, 3]
+
+
+def test_each_page_is_parsed_once(spark, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+    make = ing.article_udf
+
+    def counting(*args):
+        made = make(*args)
+        cut = made.func
+
+        def counted(page: pd.Series) -> pd.Series:
+            parsed.add(len(page))
+            return cut(page)
+
+        udf = F.pandas_udf(counted, "string")
+        return udf if made.deterministic else udf.asNondeterministic()
+
+    monkeypatch.setattr(ing, "article_udf", counting)
+    fetches = _fetches(spark)
+    urls = {c: fetches.filter(f"crawl_id = {c}").select("url").distinct().count() for c in (3, 4)}
+    ing.page_changes(fetches, 3, 4).collect()
+    assert parsed.value == urls[3] + urls[4]
+    base = tempfile.mkdtemp(prefix="chunks-")
+    chunking.preprocess_chunks_job(chunking.crawl_documents(fetches, 4), VersionedTable(spark, f"{base}/chunks"), f"{base}/rejects")
+    assert parsed.value == urls[3] + 2 * urls[4]

@@ -1,6 +1,7 @@
 """Trace extraction against a plain-Python reading of the same rules."""
 
 import json
+import random
 
 import pyarrow.parquet as pq
 
@@ -205,3 +206,23 @@ def test_load_job_keeps_rejects_once(spark):
     assert [r.request_id for r in first.rejects.collect()] == ["bad"]
     assert (first.total, again.total, again.appended.count(), again.rejects.count()) == (1, 1, 0, 0)
     assert spark.read.parquet(target + "_rejects").count() == 1
+
+
+def test_own_time_is_what_no_started_step_covers(spark):
+    rng = random.Random(4)
+    # 0 to 100 with steps 10 to 40, 30 to 50 and 90 to 130 has 50 of its own
+    rows = [("a", "p", None, 0, 100), ("a", "c1", "p", 10, 40), ("a", "c2", "p", 30, 50), ("a", "c3", "p", 90, 130)]
+    rows += [("a", "c1", "p", 10, 40), ("a", "open", "p", 60, None), ("a", "back", "p", 70, 60), ("a", "self", "self", 0, 5), ("b", "c", "p", 0, 9)]
+    rows += [("big", "p", None, 0, 3000)]
+    for i in range(800):  # one span that started most of all steps
+        start = rng.randrange(-50, 3000)
+        rows.append(("big", f"c{i}", "p", start, start + rng.randrange(6)))
+    spans = spark.createDataFrame(
+        [(t, s, p, "AGENT" if s == "p" else "TOOL", t, a, b) for t, s, p, a, b in rows],
+        "trace_id string, span_id string, parent_span_id string, span_type string, name string, start_time_ms long, end_time_ms long",
+    )
+    got = {(r.span_type, r.name): (r.n_spans, r.total_ms, r.own_ms) for r in tr.span_time_breakdown(spans).collect()}
+    covered = {ms for t, _, p, a, b in rows if t == "big" and p for ms in range(max(a, 0), min(b, 3000))}
+    assert got["AGENT", "a"] == (1, 100, 50)
+    assert got["AGENT", "big"] == (1, 3000, 3000 - len(covered))
+    assert got["TOOL", "a"] == (4, 95, 95) and got["TOOL", "b"] == (1, 9, 9)
