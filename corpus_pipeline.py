@@ -55,9 +55,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    leaks = benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold a passage of the benchmark.
+
+    A text is told by its checksum, so rows without an id or with one that they
+    share are judged by their own text.
+    """
+    texts = docs.withColumn("text_version", F.xxhash64("text"))
+    leaks = benchmark_matches(texts, read_table(spark, data_dir, "benchmark"), "text_version")
+    found = leaks.select(F.col("doc_id").alias("text_version")).distinct()
+    return texts.join(found, "text_version", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
