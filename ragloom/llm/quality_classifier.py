@@ -9,6 +9,7 @@ labelled texts the dictionaries have not seen, turns it into a probability.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,16 +17,15 @@ import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ragloom.llm.native import labelled_sample
-from ragloom.sources.store import ship_package
+from ragloom.sources.store import materialize, ship_package
 
 #: Bytes compressed at a time: a dictionary helps most at the start of its
 #: input, so long texts are measured in blocks that all get the same help.
-BLOCK = 4096
+BLOCK = 2048
 LEVEL = 3
-#: Bytes of a dictionary that come from one text.
-EXCERPT = 1000
 #: Length at which a text's own evidence counts half.
 HALF_EVIDENCE = 300
 
@@ -65,12 +65,8 @@ def _size_difference(text: str | None, compressors: list[zstandard.ZstdCompresso
     return saved / (len(data) + HALF_EVIDENCE)
 
 
-def _dictionary(texts: list[str], size: int) -> bytes:
-    """The middle of as many texts as fit, so that no long text fills it."""
-    data = [t.encode("utf-8", "replace") for t in texts if t][: max(1, size // EXCERPT)]
-    share = size // max(1, len(data))
-    parts = [t[(start := max(0, (len(t) - share) // 2)) : start + share] for t in data]
-    return b"\n".join(parts)[:size].ljust(8)  # shorter ones are not accepted
+def _dictionary(excerpts: list[str]) -> bytes:
+    return "\n".join(excerpts).encode("utf-8", "replace").ljust(8)  # shorter ones are not accepted
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -91,47 +87,60 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[flo
 
 
 def fit_quality_model(
-    texts: DataFrame, labels: DataFrame, rows_per_class: int = 2000, dictionary_bytes: int = 1 << 19
+    texts: DataFrame, labels: DataFrame, rows_per_class: int = 2000, dictionary_chars: int = 1 << 19
 ) -> QualityModel:
     """Learn from at most ``rows_per_class`` labelled texts of each class.
 
     ``texts`` has columns ``id, text`` and ``labels`` has ``id, label``, where 1
-    is good and 0 bad. Half of the sample fills the dictionaries, the other
-    half fits the curve, weighted to the classes' true shares. Nulls are left
-    out. With one class only, every text gets that class's smoothed share.
+    is good and 0 bad. Texts go to one half of the sample or the other by their
+    hash. One half fills the dictionaries: of each text the middle, as long as
+    ``dictionary_chars`` allows when all texts of the class get the same share. The
+    other half fits the curve, weighted to the classes' true shares. Whole texts
+    stay on the executors. Nulls are left out. With one class only, every text
+    gets that class's smoothed share.
     """
     known = labels.toDF("id", "label").filter("label in (0, 1)")
     counts = {int(r["label"]): r["count"] for r in known.groupBy("label").count().collect()}
-    found: dict[int, list[str]] = {0: [], 1: []}
-    for r in labelled_sample(texts, known, rows_per_class).collect():
-        found[int(r["label"])].append(r["text"])
-    fill = {y: t[::2] for y, t in found.items()}
-    rest = {y: t[1::2] for y, t in found.items()}
-    good, bad = (_dictionary(fill[y], dictionary_bytes) for y in (1, 0))
     share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
-    if not rest[0] or not rest[1]:
-        return QualityModel(good, bad, 0.0, float(np.log(share / (1 - share))))
-    pair = _compressors(good, bad)
-    x = np.array([_size_difference(t, pair) for y in (0, 1) for t in rest[y]])
-    y = np.repeat([0.0, 1.0], [len(rest[0]), len(rest[1])])
-    weight = np.where(y == 1, share * len(y) / len(rest[1]), (1 - share) * len(y) / len(rest[0]))
+    order = F.xxhash64("text")
+    sample = materialize(
+        labelled_sample(texts, known, rows_per_class).select("text", F.col("label").cast("int").alias("label"), order.alias("order")),
+        "quality-sample",
+    )
+    fill, rest = sample.filter("order % 2 = 0"), sample.filter("order % 2 <> 0")
+    each = F.floor(F.lit(dictionary_chars) / F.count("*").over(Window.partitionBy("label"))).cast("int")
+    middle = F.substring("text", F.greatest(F.lit(1), F.floor((F.length("text") - F.col("each")) / 2).cast("int") + 1), F.col("each"))
+    excerpts: dict[int, list[str]] = {0: [], 1: []}
+    for r in fill.withColumn("each", each).select("label", "order", middle.alias("excerpt")).orderBy("order", "excerpt").collect():
+        excerpts[r["label"]].append(r["excerpt"])
+    blank = QualityModel(_dictionary(excerpts[1]), _dictionary(excerpts[0]), 0.0, float(np.log(share / (1 - share))))
+    seen = rest.select("label", _differences(rest, blank)(F.col("text")).alias("x")).orderBy("label", "x").collect()
+    y, x = np.array([r["label"] for r in seen], float), np.array([r["x"] for r in seen], float)
+    n_good, n_bad = int(y.sum()), int((1 - y).sum())
+    if not n_good or not n_bad:
+        return blank
+    weight = np.where(y == 1, share * len(y) / n_good, (1 - share) * len(y) / n_bad)
     slope, bias = _fit_logistic(x, y, weight)
-    return QualityModel(good, bad, slope, bias)
+    return QualityModel(blank.good, blank.bad, slope, bias)
 
 
-def quality_score(df: DataFrame, model: QualityModel, text: str = "text") -> Column:
-    """Probability, 0 to 1, that a text is good; whole texts are compressed.
-
-    A null or empty text gives no evidence and gets the curve's value at zero.
-    """
+def _differences(df: DataFrame, model: QualityModel) -> Callable[[Column], Column]:
+    """``_size_difference`` of whole texts as a function of a column."""
     ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)  # two dictionaries of fixed size
 
     @F.pandas_udf("double")
-    def score(batches: pd.Series) -> pd.Series:
-        m = shared.value
-        pair = _compressors(m.good, m.bad)
-        x = np.array([_size_difference(t, pair) for t in batches], dtype=float)
-        return pd.Series(1 / (1 + np.exp(-np.clip(m.slope * x + m.bias, -30, 30))))
+    def differences(texts: pd.Series) -> pd.Series:
+        pair = _compressors(shared.value.good, shared.value.bad)
+        return pd.Series([_size_difference(t, pair) for t in texts], dtype=float)
+
+    return differences
 
-    return score(F.col(text))
+
+def quality_score(df: DataFrame, model: QualityModel, text: str = "text") -> Column:
+    """Probability, 0 to 1, that a text is good; whole texts are compressed.
+
+    A null or empty text gives no evidence and gets the curve's value at zero.
+    """
+    x = _differences(df, model)(F.col(text))
+    return 1 / (1 + F.exp(-(x * model.slope + model.bias)))
