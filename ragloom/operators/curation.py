@@ -122,21 +122,23 @@ def submit_reviews(
     """Validate form submissions in bulk.
 
     Returns ``(accepted, rejected)``. A submission is rejected when its answer
-    is blank. Accepted rows are shaped as pending review-queue rows: answer
+    is blank or it names no trace. Accepted rows are shaped as pending review-queue rows: answer
     and reviewer stripped, a blank reviewer becomes ``unknown``, and every
     row is stamped with ``now`` (the start of the run by default).
     """
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
     blank = is_blank("answer")
     reviewer = strip("reviewer")
-    accepted = submissions.filter(~blank).select(
+    nowhere = F.col("trace_id").isNull()
+    accepted = submissions.filter(~blank & ~nowhere).select(
         "trace_id",
         F.when(is_blank("reviewer"), F.lit("unknown")).otherwise(reviewer).alias("reviewer"),
         strip("answer").alias("expected_response"),
         stamp.alias("submitted_at"),
         F.lit(PENDING).alias("status"),
     )
-    rejected = submissions.filter(blank).withColumn("reason", F.lit("blank_answer"))
+    reason = F.when(blank, F.lit("blank_answer")).otherwise(F.lit("no_trace"))
+    rejected = submissions.filter(blank | nowhere).withColumn("reason", reason)
     return accepted, rejected
 
 

@@ -44,8 +44,8 @@ MAX_CATALOG = 10_000
 ToolJudge = Callable[[pd.Series, pd.Series, pd.Series], pd.Series]
 
 
-def tool_calls(spans: DataFrame, span_types: tuple[str, ...] = ("TOOL",)) -> DataFrame:
-    """One row per tool span, numbered within its trace by span order.
+def tool_responses(spans: DataFrame, span_types: tuple[str, ...] = ("TOOL",)) -> DataFrame:
+    """One row per tool span, with its place in the trace in ``_order``.
 
     ``outputs`` is a JSON object with ``tool_call_id``, ``name``, ``status``
     and ``content``; ``content`` is JSON text whose ``value`` is the tool's
@@ -57,7 +57,7 @@ def tool_calls(spans: DataFrame, span_types: tuple[str, ...] = ("TOOL",)) -> Dat
     obj = is_object(out)
     content = parse(F.try_variant_get(out, "$.content", "string"))
     response = F.when(is_object(content), json_field_text(content, "$.value"))
-    calls = s.select(
+    return s.select(
         "trace_id",
         F.struct("span_seq", "span_id").alias("_order"),
         "span_id",
@@ -66,9 +66,13 @@ def tool_calls(spans: DataFrame, span_types: tuple[str, ...] = ("TOOL",)) -> Dat
         F.when(obj, response).alias("tool_response"),
         F.when(obj, F.try_variant_get(out, "$.status", "string")).alias("tool_status"),
     )
+
+
+def tool_calls(spans: DataFrame, span_types: tuple[str, ...] = ("TOOL",)) -> DataFrame:
+    """``tool_responses`` numbered within their trace by span order."""
     # Numbered without sorting a whole trace in one task: a trace may hold a
     # large share of all spans.
-    numbered = number_within_groups(calls, "trace_id", "_order", "call_seq")
+    numbered = number_within_groups(tool_responses(spans, span_types), "trace_id", "_order", "call_seq")
     return numbered.select(
         "trace_id",
         F.col("call_seq").cast("int").alias("call_seq"),

@@ -109,17 +109,12 @@ def submit_reviews_job(
 ) -> SubmitResult:
     """Validate submissions and append the accepted ones to the review queue.
 
-    The accepted rows are written once; the queue gets a new version holding
-    its previous rows plus them, created (with non-null columns) if missing.
+    The queue is created if missing, and no column of the added rows is null.
+    Its other rows are neither read nor written.
     """
     accepted, rejected = cur.submit_reviews(submissions, now)
     accepted = materialize(accepted, "accepted-reviews")
-    if queue.exists():
-        nxt = queue.read().unionByName(accepted)
-    else:
-        nxt = accepted
-    version = queue.write_version(nxt)
-    return SubmitResult(accepted, rejected, version)
+    return SubmitResult(accepted, rejected, queue.append(accepted))
 
 
 def submit_reviews(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:

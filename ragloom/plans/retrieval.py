@@ -48,8 +48,7 @@ def build_vector_index_job(chunks: DataFrame, table: VersionedTable, embedder) -
     """Create the index when it does not exist, otherwise sync it; each state
     is written as one new version of ``table``. Reports the index status."""
     if not table.exists():
-        idx = ix.build_index(chunks, embedder)
-        version = table.write_version(idx)
+        version = table.write_version(ix.index_rows(chunks, embedder))
         created, report = True, None
     else:
         idx, report = ix.sync_index(table.read(), chunks, embedder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ragloom.functions.judges import DescriptionJudge
 from ragloom.operators import evaluation as ev
@@ -25,7 +26,9 @@ def tool_call_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tool_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tl.tool_usage_report(tl.tool_call_outcome(_calls(spark, data_dir)))
+    calls = tl.tool_responses(read_table(spark, data_dir, "trace_spans"))
+    outcome = tl.outcome(F.col("tool_name"), F.col("tool_response"), F.col("tool_status")).alias("outcome")
+    return tl.tool_usage_report(calls.select("trace_id", "tool_name", outcome))
 
 
 def required_tools(spark: SparkSession, data_dir: str) -> DataFrame:

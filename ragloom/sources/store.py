@@ -112,6 +112,18 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self._folder(nxt))
         return nxt
 
+    def append(self, df: DataFrame) -> int:
+        """Add rows to the latest version, or write them as the first one.
+
+        Only the new rows are written. Spark adds them when the write succeeds,
+        or not at all.
+        """
+        latest = self.latest_version()
+        if latest is None:
+            return self.write_version(df)
+        df.write.mode("append").parquet(self._folder(latest))
+        return latest
+
     def create_if_missing(self, df: DataFrame) -> bool:
         """Write ``df`` as version 0 when the table does not exist yet."""
         if self.exists():
