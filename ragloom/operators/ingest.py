@@ -167,6 +167,8 @@ def refreshed_documents(stored: DataFrame, outcomes: DataFrame, crawls: Sequence
     stored one. It stays only if every crawl after that one tried it and merely
     failed to load it.
     """
+    if not crawls:
+        return stored
     places = F.create_map(*(F.lit(x) for i, c in enumerate(sorted(set(crawls)), 1) for x in (c, i)))
     steps = outcomes.filter(F.col("crawl_id").isin(*set(crawls))).select("url", "text", "crawl_id", "gone", places[F.col("crawl_id")].alias("step"))
     rows = steps.unionByName(stored.select("url", "text", "crawl_id", F.lit(False).alias("gone"), F.lit(0).alias("step")))

@@ -108,7 +108,7 @@ def refresh_corpus_job(fetches: DataFrame, target: VersionedTable, crawls: Seque
         crawls = [r[0] for r in fetches.select("crawl_id").distinct().collect()]
     stored = target.read() if target.exists() else target.spark.createDataFrame([], "url string, text string, crawl_id int")
     outcomes = materialize(ing.crawl_outcomes(fetches.filter(F.col("crawl_id").isin(*crawls))), "crawl-outcomes")
-    docs = ing.refreshed_documents(stored, outcomes, crawls) if crawls else stored
+    docs = ing.refreshed_documents(stored, outcomes, crawls)
     if docs.isEmpty():
         raise NoDocuments("no document would be left; nothing written")
     return target.read(target.write_version(docs))
