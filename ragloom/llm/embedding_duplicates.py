@@ -174,6 +174,8 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.95) -> DataFrame:
         .agg(F.any_value("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("least"))
         .join(nodes.groupBy("size").agg(shards), "size")
         .withColumn("shard", F.pmod("node", "shards"))
+        # With a number given, Spark doesn't merge small partitions: a graph takes long to build for its size.
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "size", "shard")
         .groupBy("size", "shard")
         .applyInArrow(
             _build_shard,
