@@ -121,6 +121,13 @@ def similarity_search_ivf(
     return vx.ivf_search(e, e, C, num_results, n_probe, "vec_id,label", index_lists=lists)
 
 
+def similarity_search_clustered(spark: SparkSession, data_dir: str, n_lists: int = 16, num_results: int = 5, seed: int = 0) -> DataFrame:
+    """The exact search over clustered vectors, skipping clusters out of reach."""
+    C, _, _ = _centroids(spark, data_dir, n_lists, 5, seed)
+    e = _embeddings(spark, data_dir)
+    return vx.clustered_search(e, e, C, num_results, "vec_id,label")
+
+
 @dataclass
 class RetrieverSpec:
     name: str

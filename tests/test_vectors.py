@@ -123,3 +123,27 @@ def test_kmeans_many_dimensions(spark):
     C, counts, _ = vx.kmeans_centroids(df, "embedding", 3, 20, 0)
     assert sorted(counts.tolist()) == [20, 20, 20]
     assert C.shape == (3, 300) and np.allclose(np.linalg.norm(C, axis=1), 1)
+
+
+def test_clustered_search_skips_lists_and_finds_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(8, 32))
+    rows = [(i, (centres[i % 8] + 0.15 * rng.normal(size=32)).tolist(), i % 3) for i in range(400)]
+    rows += [(500, rng.normal(size=32).tolist(), 1), (501, None, 1), (502, [0.0] * 32, 1), (503, rows[0][1], 2)]
+    rows += [(600 + i, (-10 * centres[0] + 0.1 * rng.normal(size=32)).tolist(), 0) for i in range(3)]  # a list with too few hits
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").withColumn("note", F.concat(F.lit("n"), "vec_id"))
+    C, _, _ = vx.kmeans_centroids(df, "embedding", 9, 10, 0)
+    searched = []
+    reach = vx.lists_in_reach
+
+    def counted(*args):
+        out = reach(*args)
+        searched.append(out.count())
+        return out
+
+    monkeypatch.setattr(vx, "lists_in_reach", counted)
+    got = vx.clustered_search(df, df, C, 5, "vec_id,label,note")
+    want = vx.similarity_search(df, df, 5, "vec_id,label,note")
+    key = lambda d: sorted((r.query_id, r.rank, r.vec_id, r.label, r.note) for r in d.collect())
+    assert key(got) == key(want)
+    assert searched[0] < 0.1 * 405 * 8  # of all further lists of all queries
