@@ -281,3 +281,27 @@ def review_worklist(traces: DataFrame, reviews: DataFrame, golden: DataFrame) ->
         .select("question", "n_traces", "t.*")
         .orderBy(F.col("n_traces").desc(), "question")
     )
+
+
+def correct_golden_answers(sources: DataFrame, traces: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Golden records with the answer of the latest merged review that came after them.
+
+    A review counts for every record whose question its trace asked. Adds
+    ``review_trace_id`` and ``reviewed_at`` to the records, null where the
+    answer stays. Only the latest review of a question can be the one, so the
+    reviews are reduced to one per question before the join.
+    """
+    review = F.struct("submitted_at", "reviewer", "expected_response", "trace_id")
+    latest = (
+        reviews.filter(F.col("status") == F.lit(MERGED))
+        .join(traces.select("trace_id", "question"), "trace_id")
+        .groupBy("question")
+        .agg(F.max(review).alias("_r"))
+    )
+    later = F.col("_r.submitted_at") > F.col("added_at")
+    answer = F.when(later, F.col("_r.expected_response")).otherwise(F.col("expected_response"))
+    return sources.join(latest, "question", "left").select(
+        *[answer.alias(c) if c == "expected_response" else F.col(c) for c in sources.columns],
+        F.when(later, F.col("_r.trace_id")).alias("review_trace_id"),
+        F.when(later, F.col("_r.submitted_at")).alias("reviewed_at"),
+    )

@@ -103,17 +103,17 @@ def preprocess_chunks(spark: SparkSession, data_dir: str, crawl: int = 4) -> Dat
 # SQL twins (DuckDB) of the token queries, over the tables as views. The
 # white-space set is Python's (str.isspace), spelled as an RE2 class and as
 # the characters ltrim removes.
-_WS_RE2 = r"\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+WHITESPACE_RE2 = r"\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 _WS_CHARS = " || ".join(
     f"chr({c})" for c in (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)
 )
 
 COUNT_TOKENS_SQL = f"""
-SELECT doc_id, CAST(len(regexp_extract_all(text, '[^{_WS_RE2}]+')) AS INTEGER) AS n_tokens FROM documents
+SELECT doc_id, CAST(len(regexp_extract_all(text, '[^{WHITESPACE_RE2}]+')) AS INTEGER) AS n_tokens FROM documents
 """
 
 SPLIT_TEXT_SQL = f"""
-WITH p AS (SELECT doc_id, regexp_extract_all(text, '[{_WS_RE2}]*[^{_WS_RE2}]+') AS pieces FROM documents),
+WITH p AS (SELECT doc_id, regexp_extract_all(text, '[{WHITESPACE_RE2}]*[^{WHITESPACE_RE2}]+') AS pieces FROM documents),
 w AS (SELECT doc_id, pieces, len(pieces) AS n FROM p WHERE len(pieces) > 0),
 k AS (SELECT doc_id, pieces, n,
              unnest(range(0, CASE WHEN n <= 500 THEN 1 ELSE CAST(ceil((n - 500) / 450.0) AS BIGINT) + 1 END)) AS k

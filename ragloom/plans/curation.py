@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ragloom.operators import curation as cur
 from ragloom.operators.traces import traces_table
@@ -97,6 +98,36 @@ def review_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def correct_golden_answers_job(golden: VersionedTable, replaced: VersionedTable, traces: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Write the golden records with later corrections as a new version.
+
+    Every answer that is replaced goes to ``replaced`` first, with the review
+    that replaced it. A rerun, also after a crash between the two writes, adds
+    no answer twice. Returns the records with the review behind each answer.
+    """
+    old = golden.read()
+    new = materialize(cur.correct_golden_answers(old, traces, reviews), "corrected-answers")
+    differs = ~F.col("expected_response").eqNullSafe(F.col("new_response"))
+    corrections = new.select("record_id", F.col("expected_response").alias("new_response"), "review_trace_id", "reviewed_at")
+    gone = (
+        old.select("record_id", "question", "expected_response")
+        .join(corrections.filter("reviewed_at is not null"), "record_id")
+        .filter(differs)
+        .select("record_id", "question", "expected_response", "review_trace_id", "reviewed_at")
+    )
+    replaced.append(materialize(gone.subtract(replaced.read()) if replaced.exists() else gone, "replaced-answers"))
+    golden.write_version(new.select(*old.columns))
+    return new.select("record_id", "question", "expected_response", "review_trace_id", "reviewed_at")
+
+
+def correct_golden_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct a copy of ``golden_sources`` by the merged reviews."""
+    golden = VersionedTable(spark, new_dir(spark, "golden-sources"))
+    golden.create_if_missing(read_table(spark, data_dir, "golden_sources"))
+    replaced = VersionedTable(spark, new_dir(spark, "replaced-answers"))
+    return correct_golden_answers_job(golden, replaced, load_traces(spark, data_dir), read_table(spark, data_dir, "review_queue"))
+
+
 @dataclass
 class SubmitResult:
     accepted: DataFrame

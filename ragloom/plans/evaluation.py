@@ -9,7 +9,9 @@ text. Judges are the lexical stand-ins of ``ragloom.functions.judges``.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +20,13 @@ from pyspark.sql import functions as F
 from ragloom.functions import registry as reg
 from ragloom.functions.judges import LeadModel, overlap_judge
 from ragloom.functions.text import md5_id
+from ragloom.operators import chunking as ch
 from ragloom.operators import evaluation as ev
 from ragloom.operators import index as ix
 from ragloom.operators import ingest as ing
 from ragloom.operators import vectors as vx
 from ragloom.operators.traces import retrieved_documents
-from ragloom.plans.chunking import crawl_chunks
+from ragloom.plans.chunking import crawl_chunks, crawl_documents
 from ragloom.plans.curation import load_traces
 from ragloom.plans.retrieval import default_embedder
 from ragloom.sources.store import VersionedTable, materialize, new_dir
@@ -109,6 +112,37 @@ def _crawl_index(spark: SparkSession, data_dir: str, embedder, crawl: int = 4) -
     return ix.build_index(crawl_chunks(spark, data_dir, crawl), embedder)
 
 
+def compare_chunk_sizes_job(docs: DataFrame, pairs: DataFrame, embedder, settings: Sequence[tuple[int, int]]) -> DataFrame:
+    """Per ``(max_chunk_size, chunk_overlap)``: chunks, their tokens, and for how many
+    questions one of the five closest chunks is from a page that ``pairs`` names."""
+    pages = pairs.filter("request is not null and doc_url is not null").select(
+        F.col("request").alias("question"), F.col("doc_url").alias("url")
+    )
+    pages = materialize(pages.distinct(), "reference-pages")
+    questions = pages.select("question").distinct()
+    out = []
+    for size, overlap in settings:
+        chunks = materialize(ch.chunk_documents(docs, max_chunk_size=size, chunk_overlap=overlap)[0], f"chunks-{size}-{overlap}")
+        hits = retrieve_context(questions, ix.build_index(chunks, embedder), embedder, 5)
+        found = hits.join(pages, ["question", "url"], "left_semi").select("question").distinct()
+        counted = chunks.select("n_tokens", F.lit("chunk").alias("kind"))
+        for rows, kind in ((questions, "question"), (found, "found")):
+            counted = counted.union(rows.select(F.lit(0), F.lit(kind)))
+        number = {n: F.count_if(F.col("kind") == kind).alias(n) for n, kind in (("n_chunks", "chunk"), ("n_questions", "question"), ("n_found", "found"))}
+        tokens = F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n_tokens")
+        row = counted.agg(number["n_chunks"], tokens, number["n_questions"], number["n_found"])
+        out.append(row.select(F.lit(size).alias("max_chunk_size"), F.lit(overlap).alias("chunk_overlap"), "*"))
+    return reduce(DataFrame.union, out)
+
+
+def compare_chunk_sizes(
+    spark: SparkSession, data_dir: str, crawl: int = 4, settings: Sequence[tuple[int, int]] = ((250, 25), (500, 50), (1000, 100)), embedder=None
+) -> DataFrame:
+    """Which chunk size lets the search find the reference pages most often."""
+    docs = materialize(crawl_documents(read_table(spark, data_dir, "crawl_fetches"), crawl), "articles")
+    return compare_chunk_sizes_job(docs, read_table(spark, data_dir, "eval_seed"), embedder or default_embedder(), settings)
+
+
 def _golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "golden_set").filter(F.col("inputs.question").isNotNull())
 

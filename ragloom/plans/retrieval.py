@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ragloom.functions.embedders import HashingEmbedder
 from ragloom.operators import index as ix
 from ragloom.operators import ingest as ing
+from ragloom.operators import keywords as kw
 from ragloom.operators import vectors as vx
 from ragloom.operators.traces import retrieved_documents
 from ragloom.plans.chunking import crawl_chunks, crawl_documents
@@ -181,6 +182,13 @@ def retrieve_for_questions(spark: SparkSession, data_dir: str, crawl: int = 4, k
     )
 
 
+def keyword_search(spark: SparkSession, data_dir: str, crawl: int = 4, k: int = 5) -> DataFrame:
+    """The ``k`` chunks of a crawl that share the most telling words with each trace question."""
+    chunks = crawl_chunks(spark, data_dir, crawl)
+    hits = kw.keyword_search(load_traces(spark, data_dir), chunks, k)
+    return hits.join(chunks.select("id", "url"), "id").select("question", "rank", "id", "url", "score")
+
+
 def retrieved_url_counts(spark: SparkSession, data_dir: str, crawl: int = 4) -> DataFrame:
     """Per url: how often the retriever returned it, in how many traces, and
     whether it is a page of the crawl; pages never returned count 0."""

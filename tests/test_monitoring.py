@@ -1,9 +1,13 @@
 """Monitoring reports on small made-up traces, worked out by hand, and laws over whole tables."""
 
+import datetime as dt
+
 import pytest
 
 from ragloom.operators import monitoring as mon
 from ragloom.plans import monitoring as plan
+from ragloom.plans.evaluation import compare_chunk_sizes_job
+from ragloom.plans.retrieval import default_embedder
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +55,34 @@ def test_laws_over_whole_tables(spark, sf001):
     assert hits and all(0 <= r.mean_reciprocal_rank <= r.n_found / r.n_traces <= 1 for r in hits)
     changes = plan.golden_page_changes(spark, sf001).collect()
     assert len({(r.record_id, r.url) for r in changes}) == len(changes)
+
+
+def test_evaluation_runs(spark):
+    sources = spark.createDataFrame(
+        [(1, "q1", "B b c"), (2, "q2", "x"), (3, "q3", None), (4, "q4", " ")], "record_id long, question string, expected_response string"
+    )
+    runs = [dt.datetime(2026, 3, d) for d in (1, 15, 29)]
+    answers = [
+        (1, 1, runs[0], "a b b"), (2, 2, runs[0], None), (3, 3, runs[0], "any"), (4, 4, runs[0], ""),
+        (5, 1, runs[1], "b"), (6, 1, runs[1], "c B b"), (7, 1, runs[1], None), (8, 2, runs[1], "X"),
+        (9, 1, runs[2], "b"), (10, 2, runs[2], "x"), (11, 9, runs[2], "no record"),
+    ]
+    answers = spark.createDataFrame(answers, "answer_id long, record_id long, run_at timestamp, response string")
+    got = plan.compare_evaluation_runs_job(sources, answers)
+    # asked, failed, scored, mean, worse, better
+    want = {runs[0]: (4, 1, 2, 1 / 3, 0, 0), runs[1]: (2, 0, 2, 1.0, 0, 1), runs[2]: (3, 0, 2, 0.75, 1, 0)}
+    assert {r.run_at: tuple(r)[1:] for r in got.runs.select("run_at", "n_asked", "n_failed", "n_scored", "mean_score", "n_worse", "n_better").collect()} == {
+        k: pytest.approx(v) for k, v in want.items()
+    }
+    assert [(r.question, r.previous_response, r.response) for r in got.worse.collect()] == [("q1", "c B b", "b")]
+
+
+def test_chunk_sizes(spark):
+    page = lambda word, n: f"<h1>{word}</h1><p>{' '.join([word, 'text'] * n)}</p>"
+    docs = spark.createDataFrame([("u/a", page("apple", 100)), ("u/b", page("pear", 30)), ("u/c", None)], "url string, text string")
+    pairs = [("apple", "u/a"), ("apple", "u/gone"), ("apple", "u/a"), ("pear", "u/gone"), ("fig", None), (None, "u/a")]
+    got = compare_chunk_sizes_job(docs, spark.createDataFrame(pairs, "request string, doc_url string"), default_embedder(), [(50, 0), (1000, 100)])
+    # 201 and 61 tokens; windows of 50 leave rests of 1 and 11, which are too short
+    assert [tuple(r) for r in got.collect()] == [(50, 0, 5, 250, 2, 1), (1000, 100, 2, 262, 2, 1)]
+    nothing = compare_chunk_sizes_job(docs.limit(0), spark.createDataFrame([], "request string, doc_url string"), default_embedder(), [(50, 0)])
+    assert [tuple(r) for r in nothing.collect()] == [(50, 0, 0, 0, 0, 0)]
