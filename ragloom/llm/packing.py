@@ -3,8 +3,8 @@
 How many pieces there are of each length is a short table, whatever the size
 of the corpus. A linear program over it chooses how often to use each way of
 filling a sequence (a configuration). It is solved by multiplicative weights:
-lengths still poorly covered gain weight, and a knapsack finds the
-configuration worth most. The fractional answer is rounded down, and best fit
+lengths covered ahead of others lose weight, and a knapsack finds the
+configurations worth most. The fractional answer is rounded, and best fit
 places what remains. Pieces then take the places made for their length.
 """
 
@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ragloom.sources.store import materialize, ship_package
@@ -133,29 +134,60 @@ def tokenized_pieces(
     )
 
 
-def _best_configuration(value: np.ndarray, capacity: int) -> Counter:
-    """The multiset of lengths that fit ``capacity`` with the largest total
-    value (``value[n]`` for length ``n``): an unbounded knapsack."""
+def _fillings(value: np.ndarray, capacity: int, lengths: np.ndarray) -> Callable[[int], list[int]]:
+    """An unbounded knapsack over ``lengths``, worth ``value[n]`` each: gives
+    the lengths that fill a given room with the largest total value."""
     best = np.zeros(capacity + 1)
-    lengths = np.flatnonzero(value > 0)
     last = np.zeros(capacity + 1, np.int64)
     worth = value[lengths]
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right")
     for room in range(1, capacity + 1):
-        k = bisect.bisect_right(lengths, room)
         best[room] = best[room - 1]
+        k = fitting[room]
         if k:
             total = worth[:k] + best[room - lengths[:k]]
             i = int(total.argmax())
             if total[i] > best[room]:
                 best[room], last[room] = total[i], lengths[i]
-    out, room = Counter(), capacity
-    while room > 0:
-        if last[room]:
-            out[int(last[room])] += 1
-            room -= int(last[room])
-        else:
-            room -= 1
-    return out
+    # Some room may be left over: go on from the largest smaller one that is used up.
+    used = np.maximum.accumulate(np.where(last > 0, np.arange(capacity + 1), 0)).tolist()
+    last = last.tolist()
+
+    def fill(room: int) -> list[int]:
+        out = []
+        while room := used[room]:
+            out.append(last[room])
+            room -= last[room]
+        return out
+
+    return fill
+
+
+def _fractional_plan(count: dict[int, int], capacity: int, rounds: int, step: float) -> Counter:
+    """How often to use each configuration, in fractions, so that all pieces are covered.
+
+    Every round covers the same share of all lengths. Each length still behind
+    takes the configuration worth most of those that hold it. Lengths that are
+    ahead, as they filled up others' sequences, then lose weight.
+    """
+    lengths = np.array(sorted(count))
+    need, covered, value = (np.zeros(capacity + 1) for _ in range(3))
+    need[lengths] = [count[n] for n in lengths.tolist()]
+    value[lengths] = lengths / capacity
+    plan: Counter = Counter()
+    for share in np.arange(1, rounds + 1) / rounds:
+        fill = _fillings(value, capacity, lengths)
+        for n in lengths[::-1].tolist():
+            behind = need[n] * share - covered[n]
+            if behind > 0:
+                config = tuple(sorted([n, *fill(capacity - n)], reverse=True))
+                times = behind / config.count(n)
+                for k in config:
+                    covered[k] += times
+                plan[config] += times
+        ahead = covered[lengths] / need[lengths] / share - 1
+        value[lengths] *= np.exp(-step * ahead)
+    return plan
 
 
 def _best_fit(count: dict[int, int], capacity: int) -> Counter:
@@ -203,42 +235,36 @@ def _best_fit(count: dict[int, int], capacity: int) -> Counter:
     return out
 
 
-def plan_sequences(count: dict[int, int], capacity: int, rounds: int = 150) -> list[tuple[tuple[int, ...], int]]:
+def plan_sequences(
+    count: dict[int, int], capacity: int, rounds: int = 50, step: float = 0.003
+) -> list[tuple[tuple[int, ...], int]]:
     """``(lengths, times)``: which configurations to use, and how often, so
-    that every piece has a place. ``count`` maps a length to its pieces."""
+    that every piece has a place. ``count`` maps a length to its pieces.
+
+    The fractional plan is rounded along a running total, fullest sequences
+    first, as far as there are pieces. Best fit places the rest. Should best fit
+    alone need fewer sequences, its plan is taken.
+    """
     full = count.get(capacity, 0)
-    count = {n: c for n, c in count.items() if c and 0 < n < capacity}
-    out: Counter = Counter({(capacity,): full} if full else {})
-    if count:
-        need = np.zeros(capacity + 1)
-        need[list(count)] = list(count.values())
-        have = need > 0
-        weight = have / np.where(have, need, 1.0)
-        covered, chosen = np.zeros(capacity + 1), Counter()
-        for _ in range(rounds):
-            config = _best_configuration(weight, capacity)
-            gives = np.zeros(capacity + 1)
-            gives[list(config)] = list(config.values())
-            times = np.min(need[gives > 0] / gives[gives > 0])  # covers one length fully
-            covered += times * gives
-            chosen[tuple(sorted(config.elements(), reverse=True))] += times
-            gain = np.where(have, times * gives / np.where(have, need, 1.0), 0)
-            weight = weight * np.exp(-0.5 * gain)
-            weight /= weight.max()
-        scale = 1 / max(1e-12, float(np.median(covered[have] / need[have])))
-        left = dict(count)
-        for config, times in sorted(chosen.items(), key=lambda x: -x[1]):
+    left = {n: c for n, c in count.items() if c and 0 < n < capacity}
+    out: Counter = Counter()
+    if left:
+        plain = _best_fit(left, capacity)
+        plan = _fractional_plan(left, capacity, rounds, step)
+        due = 0.0
+        for config, times in sorted(plan.items(), key=lambda x: (-sum(x[0]), -x[1])):
+            due += times
             parts = Counter(config)
-            n = min(int(times * scale), *(left[k] // v for k, v in parts.items()))
+            n = min(int(due), *(left[k] // v for k, v in parts.items()))
+            due %= 1
             if n > 0:
                 out[config] += n
                 for k, v in parts.items():
                     left[k] -= n * v
-        rounded = out + _best_fit({k: v for k, v in left.items() if v}, capacity)
-        plain = _best_fit(count, capacity)
-        if full:
-            plain[(capacity,)] += full
-        out = min(rounded, plain, key=lambda c: c.total())
+        out += _best_fit({k: v for k, v in left.items() if v}, capacity)
+        out = min(out, plain, key=Counter.total)
+    if full:
+        out[(capacity,)] += full
     return sorted(out.items(), reverse=True)
 
 
@@ -263,9 +289,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Pieces are numbered per length without bringing a length together: every
     input partition numbers its own and starts after those before it. Only
-    the table of lengths, at most ``capacity`` rows, reaches the driver.
+    the table of lengths, at most ``capacity`` rows, reaches the driver. Other
+    columns stay, whatever their names; those named like the two new ones are replaced.
     """
     spark = pieces.sparkSession
+    kept = [F.col(f"piece.`{c}`") for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    pieces = pieces.select("length", F.struct("*").alias("piece"))
     ship_package(spark)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,8 +307,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             yield batch.append_column("local", pa.array(ranks))
 
     part = pieces.withColumn("part", F.spark_partition_id())
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in part.schema)
-    numbered = materialize(part.mapInArrow(number, f"{kinds}, local long"), "numbered-pieces")
+    kinds = T.StructType([*part.schema.fields, T.StructField("local", T.LongType())])
+    numbered = materialize(part.mapInArrow(number, kinds), "numbered-pieces")
     count = {r["length"]: r["count"] for r in numbered.groupBy("length").count().collect()}
     places = spark.sparkContext.broadcast(_places(plan_sequences(count, capacity)))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -307,6 +336,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return (
         numbered.join(base, ["length", "part"])
         .withColumn("place", place("length", F.col("base") + F.col("local")))
-        .select(*pieces.columns, "place.sequence_id", "place.offset")
+        .select(*kept, "place.sequence_id", "place.offset")
     )
 
