@@ -4,8 +4,8 @@ Every word is sent, with the word before it, to the shard of its hash. There
 the words of training texts become a trie: words, and below each the words
 seen before it. A level is a monotone sequence of numbers kept in Elias-Fano
 form, pointers into the next level are monotone as well, and probabilities are
-quantised to one byte. A pair is looked up by a search among the successors
-that its word points to.
+quantised to two bytes. A pair is looked up by a search among the successors
+that its word points to, without unpacking the levels.
 
 The pair probability is ``(c(u, w) + weight * p(w)) / (c(u) + weight)``. Its
 logarithm is a sum of one term that only ``w``'s shard knows and one that only
@@ -35,36 +35,85 @@ FREQUENT = 0.002
 END = np.uint64(xxhash.xxh64_intdigest(b"\n"))  # no word holds a line break
 
 
-@dataclass(frozen=True)
+#: Set bits of every byte, and where its k-th one is, from the highest bit.
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+_ONES = _BITS.sum(axis=1, dtype=np.uint8)
+_PLACE = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.uint8)
+#: Searches done at a time, which bounds their memory.
+_AT_A_TIME = 1 << 18
+
+
+class _Bits:
+    """Packed bits that are asked where their k-th set bit is."""
+
+    def __init__(self, packed: np.ndarray):
+        self.groups = np.concatenate([packed, np.zeros(-len(packed) % 8, np.uint8)]).reshape(-1, 8)
+        # One number per 64 bits: the set bits before them.
+        self.before = np.concatenate([[0], np.cumsum(_ONES[self.groups].sum(axis=1, dtype=np.int64))])
+
+    def place(self, k: np.ndarray) -> np.ndarray:
+        group = np.searchsorted(self.before, k, "right") - 1
+        rest = k - self.before[group]
+        some = self.groups[group]
+        upto = np.cumsum(_ONES[some], axis=1, dtype=np.int64)
+        byte = (upto <= rest[:, None]).sum(axis=1)
+        row = np.arange(len(k))
+        rest -= np.where(byte > 0, upto[row, byte - 1], 0)
+        return group * 64 + byte * 8 + _PLACE[some[row, byte], rest]
+
+
 class EliasFano:
-    """A non-decreasing sequence: low bits side by side, high bits as gaps."""
+    """A non-decreasing sequence: low bits side by side, high bits as gaps.
 
-    n: int
-    width: int
-    low: np.ndarray
-    high: np.ndarray
+    Single values are read, and successors searched, in this form.
+    """
 
-    @classmethod
-    def of(cls, values: np.ndarray) -> EliasFano:
-        n = len(values)
-        top = int(values[-1]) + 1 if n else 1
-        width = max(0, (top // max(n, 1)).bit_length() - 1)
+    def __init__(self, values: np.ndarray):
         v = values.astype(np.uint64)
-        shifts = np.arange(width, dtype=np.uint64)
-        low = np.packbits(((v[:, None] >> shifts) & np.uint64(1)).astype(np.uint8)) if width else np.empty(0, np.uint8)
-        high = np.zeros(n + (top >> width) + 1, np.uint8)
-        high[(v >> np.uint64(width)).astype(np.int64) + np.arange(n)] = 1
-        return cls(n, width, low, np.packbits(high))
-
-    def values(self) -> np.ndarray:
-        out = np.flatnonzero(np.unpackbits(self.high))[: self.n].astype(np.uint64) - np.arange(self.n, dtype=np.uint64)
-        if self.width:
-            bits = np.unpackbits(self.low, count=self.n * self.width).reshape(self.n, self.width)
-            low = np.zeros(self.n, np.uint64)
-            for i in range(self.width):
-                low |= bits[:, i].astype(np.uint64) << np.uint64(i)
-            return (out << np.uint64(self.width)) | low
-        return out
+        self.n = len(v)
+        self.last = int(v[-1]) if self.n else 0
+        self.width = min(56, max(0, (self.last // max(self.n, 1)).bit_length() - 1))
+        bits = np.empty((self.n, self.width), np.uint8)
+        for i in range(self.width):
+            bits[:, i] = (v >> np.uint64(i)) & np.uint64(1)
+        self.low = np.concatenate([np.packbits(bits, bitorder="little"), np.zeros(8, np.uint8)])
+        high = np.zeros(self.n + (self.last >> self.width) + 1, np.uint8)
+        high[(v >> np.uint64(self.width)).astype(np.int64) + np.arange(self.n)] = 1
+        self.ones, self.gaps = _Bits(np.packbits(high)), _Bits(np.packbits(1 - high))
+
+    def _low(self, i: np.ndarray) -> np.ndarray:
+        start = i * self.width
+        eight = np.ndarray((len(self.low) - 7,), "<u8", self.low, strides=(1,))  # the 8 bytes from each byte on
+        return (eight[start >> 3] >> (start & 7).astype(np.uint64)) & np.uint64((1 << self.width) - 1)
+
+    def at(self, i: np.ndarray) -> np.ndarray:
+        """The values at the places ``i``."""
+        return ((self.ones.place(i) - i).astype(np.uint64) << np.uint64(self.width)) | self._low(i)
+
+    def successor(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first place whose value is ``value`` or more (``n`` if there is
+        none), and whether it is equal."""
+        parts = [self._successor(value[a : a + _AT_A_TIME]) for a in range(0, len(value), _AT_A_TIME)]
+        return tuple(map(np.concatenate, zip(*parts))) if parts else (np.empty(0, np.int64), np.empty(0, bool))
+
+    def _successor(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inside = value <= np.uint64(self.last) if self.n else np.zeros(len(value), bool)
+        wanted = value[inside]
+        high = (wanted >> np.uint64(self.width)).astype(np.int64)
+        low = wanted & np.uint64((1 << self.width) - 1)
+        # Values with the same high bits lie between two gaps.
+        a = np.where(high > 0, self.gaps.place(np.maximum(high - 1, 0)) - high + 1, 0)
+        end = self.gaps.place(high) - high
+        b = end.copy()
+        while len(open_ := np.flatnonzero(a < b)):
+            middle = (a[open_] + b[open_]) >> 1
+            less = self._low(middle) < low[open_]
+            a[open_[less]] = middle[less] + 1
+            b[open_[~less]] = middle[~less]
+        place, equal = np.full(len(value), self.n), np.zeros(len(value), bool)
+        place[inside] = a
+        equal[inside] = (a < end) & (self._low(np.minimum(a, self.n - 1)) == low)
+        return place, equal
 
 
 @dataclass(frozen=True)
@@ -114,37 +163,43 @@ class Trie:
         of = (pair >> np.uint64(32)).astype(np.int64)
         context = pair & np.uint64(0xFFFFFFFF)
         pointers = np.searchsorted(of, np.arange(len(words) + 1))
-        # Contexts restart at every word; adding up the largest of each word
-        # before keeps the level monotone.
+        # Contexts restart at every word. Counted on from the last one of the
+        # word before, they keep the level monotone.
         largest = np.zeros(len(words), np.uint64)
         some = pointers[1:] > pointers[:-1]
         largest[some] = context[pointers[1:][some] - 1] + np.uint64(1)
-        base = np.concatenate([[np.uint64(0)], np.cumsum(largest, dtype=np.uint64)])
+        start = np.concatenate([[np.uint64(0)], np.cumsum(largest, dtype=np.uint64)])
         single = (1 - stats.unseen) * count / max(1, stats.tokens)
-        self.words = EliasFano.of(words)
-        self.pointers = EliasFano.of(pointers)
-        self.contexts = EliasFano.of(base[of] + context)
+        self.words = EliasFano(words)
+        self.pointers = EliasFano(pointers)
+        self.contexts = EliasFano(start[of] + context)
         self.counts = count
         self.alone = Quantised.of(np.log10(weight * single))
         self.pairs = Quantised.of(np.log10(times + weight * single[of]))
         self.unseen = float(np.log10(weight * stats.unseen))
-        self.base = base
 
     def look_up(self, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's training count, and the logarithm of its share of the
         pairs that start with ``before``."""
-        words, pointers, contexts = self.words.values(), self.pointers.values().astype(np.int64), self.contexts.values()
-        if not len(words):
-            return np.zeros(len(word), np.int64), np.full(len(word), self.unseen)
-        i = np.minimum(np.searchsorted(words, word), len(words) - 1)
-        known = words[i] == word
-        wanted = self.base[i] + before
-        at = np.searchsorted(contexts, wanted)
-        contexts = np.append(contexts, np.uint64(0))  # what a search past the end meets
-        pair = known & (at < pointers[i + 1]) & (contexts[at] == wanted)
-        log = np.where(known, self.alone.at(i), self.unseen)
-        log[pair] = self.pairs.at(at[pair])
-        return np.where(known, self.counts[i], 0), log
+        different, which = np.unique(word, return_inverse=True)
+        i, known = self.words.successor(different)
+        i = i[known]
+        count = np.zeros(len(different), np.int64)
+        count[known] = self.counts[i]
+        alone = np.full(len(different), self.unseen)
+        alone[known] = self.alone.at(i)
+        # The contexts of a word lie between its pointer and the next one's.
+        first, end = self.pointers.at(i), np.zeros(len(different), np.int64)
+        end[known] = self.pointers.at(i + 1)
+        start = np.zeros(len(different), np.uint64)
+        later = first > 0
+        start[np.flatnonzero(known)[later]] = self.contexts.at(first[later].astype(np.int64) - 1) + np.uint64(1)
+        log = alone[which]
+        maybe = np.flatnonzero(end[which] > 0)
+        at, seen = self.contexts.successor(start[which[maybe]] + before[maybe])
+        seen &= at < end[which[maybe]]
+        log[maybe[seen]] = self.pairs.at(at[seen])
+        return count[which], log
 
 
 def _tokens(text: str | None) -> np.ndarray:
