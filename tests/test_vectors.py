@@ -147,3 +147,17 @@ def test_clustered_search_skips_lists_and_finds_the_same(spark, monkeypatch):
     key = lambda d: sorted((r.query_id, r.rank, r.vec_id, r.label, r.note) for r in d.collect())
     assert key(got) == key(want)
     assert searched[0] < 0.1 * 405 * 8  # of all further lists of all queries
+
+
+def _with_empty_partitions(spark, rows=60):
+    """Vectors that fill one of several partitions."""
+    rng = np.random.default_rng(4)
+    data = [(i, i % 3, rng.normal(size=8).tolist()) for i in range(rows)]
+    return spark.createDataFrame(data, "vec_id long, label int, embedding array<double>").coalesce(1)
+
+
+def test_centroids_of_vectors_beside_empty_partitions(spark):
+    v = _with_empty_partitions(spark).select(F.col("embedding").alias("_v")).union(spark.createDataFrame([], "_v array<double>"))
+    sums, counts = vx._assignment_pass(v, np.eye(8)[:4])
+    assert v.rdd.getNumPartitions() > 1
+    assert counts.sum() == 60 and sums.shape == (4, 8)
