@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ragloom.functions.embedders import HashingEmbedder
@@ -161,3 +162,21 @@ def test_centroids_of_vectors_beside_empty_partitions(spark):
     sums, counts = vx._assignment_pass(v, np.eye(8)[:4])
     assert v.rdd.getNumPartitions() > 1
     assert counts.sum() == 60 and sums.shape == (4, 8)
+
+
+@pytest.fixture
+def in_parts(spark, tmp_path):
+    """A folder of vectors that Spark reads in more parts than have rows."""
+    settings = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in settings}
+    _with_empty_partitions(spark).write.parquet(str(tmp_path / "embeddings.parquet"))
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield str(tmp_path)
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_clustered_search_of_a_file_read_in_parts(spark, in_parts):
+    hits = rplan.similarity_search_clustered(spark, in_parts, n_lists=3).select("query_id", "rank", "vec_id")
+    assert sorted(map(tuple, hits.collect())) == sorted((q, r, x) for (q, r), (x, _) in _brute(_usable_rows(f"{in_parts}/embeddings.parquet")).items())
