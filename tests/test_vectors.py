@@ -185,3 +185,8 @@ def test_clustered_search_of_a_file_read_in_parts(spark, in_parts):
 def test_recall_of_a_file_read_in_parts(spark, in_parts):
     rows = rplan.search_recall(spark, in_parts, n_lists=3, n_probe=3).collect()
     assert len(rows) == 60 and all(r.recall == 1 for r in rows)
+
+
+def test_inverted_file_search_of_a_file_read_in_parts(spark, in_parts):
+    hits = rplan.similarity_search_ivf(spark, in_parts, n_lists=3, n_probe=3).select("query_id", "rank", "vec_id")
+    assert sorted(map(tuple, hits.collect())) == sorted((q, r, x) for (q, r), (x, _) in _brute(_usable_rows(f"{in_parts}/embeddings.parquet")).items())
