@@ -29,8 +29,10 @@ from ragloom.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from ragloom.sources.store import materialize, ship_package
 
 ANCHOR = 32
-#: Bytes that a task reads or sorts at a time.
-BUFFER = 1 << 22
+#: Bytes that a task reads or sorts at a time. Sorting takes about eighty times as much memory.
+BUFFER = 1 << 20
+#: Texts whose stretches a task holds as Python objects at a time.
+CUT_ROWS = 64
 #: Different stretches around one anchor that are sorted together; above it
 #: every string of theirs is compared by its hash.
 MAX_STRETCHES = 1 << 12
@@ -153,8 +155,8 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterat
     """The bytes of the wanted stretches of each text. Where an anchor has very
     many, the hashes of all strings in them instead, as stretches of their own."""
     digest = xxhash.xxh3_64_intdigest
-    for batch in batches:
-        for row in batch.to_pylist():
+    for part in (b.slice(i, CUT_ROWS) for b in batches for i in range(0, len(b), CUT_ROWS)):
+        for row in part.to_pylist():
             data = (row["text"] or "").encode()
             own = [w for w in row["wanted"] if not w["crowded"]]
             if own:
