@@ -190,3 +190,13 @@ def test_recall_of_a_file_read_in_parts(spark, in_parts):
 def test_inverted_file_search_of_a_file_read_in_parts(spark, in_parts):
     hits = rplan.similarity_search_ivf(spark, in_parts, n_lists=3, n_probe=3).select("query_id", "rank", "vec_id")
     assert sorted(map(tuple, hits.collect())) == sorted((q, r, x) for (q, r), (x, _) in _brute(_usable_rows(f"{in_parts}/embeddings.parquet")).items())
+
+
+def test_exact_search_does_not_shuffle_vectors_for_each_tile(spark, monkeypatch):
+    monkeypatch.setattr(vx, "TILE_ROWS", 16)
+    v = _with_empty_partitions(spark, 300)
+    hits = vx.similarity_search(v, v)
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in hits.collect()) == sorted((q, r, x) for (q, r), (x, _) in _brute(v.collect()).items())
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan
+    assert plan.split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1  # the final ranking
