@@ -156,3 +156,15 @@ def test_evaluate_runs_every_scorer(spark):
     assessments, metrics = ev.evaluate(preds, [lambda p: ev.correctness_assessments(p, judge)])
     assert {r.trace_id: r.value for r in assessments.collect()} == {"t1": True, "t2": None}
     assert [tuple(r) for r in metrics.collect()] == [("correctness", 2, 1, 1.0)]
+
+
+def test_groundedness_sends_no_words_through_the_driver(spark):
+    from ragloom.functions.judges import overlap_judge
+    from ragloom.operators.evaluation import retrieval_groundedness
+
+    # answers and retrieved texts made up for the test
+    answers = spark.createDataFrame([("a", "red green blue"), ("b", "red"), ("c", None)], "trace_id string, response string")
+    hits = spark.createDataFrame([("a", 1, "red green"), ("a", 2, "grey"), ("c", 1, "red")], "trace_id string, rank int, content string")
+    judged = retrieval_groundedness(answers, hits, overlap_judge(0.5))
+    assert {r.trace_id: r.grounded for r in judged.collect()} == {"a": True, "b": None, "c": None}
+    assert "BroadcastExchange" not in judged._jdf.queryExecution().executedPlan().toString()
