@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from ragloom.operators import messages as ms
 from ragloom.operators import traces as tr
+from ragloom.plans import streams
 from ragloom.streaming import messages as sm
 from ragloom.streaming import traces as st
 
@@ -183,3 +184,30 @@ def test_history_emits_only_changed_messages(spark):
     log.add(_event(4, "r1", 2, 1, "a1", "first event"), _event(5, "r3", 1, 3, "a2", "bye"))
     assert run() == first[:2] + [("t", 1, "u1", "hi again", "r3"), ("t", 2, "a1", "first event", "r1"), ("t", 3, "a2", "bye", "r3")]
     assert written() - before == 3  # the other thread was not written again
+
+
+def _job_over_files(spark, monkeypatch, job, **tables):
+    """The rows of a job over tables of several files, and its output folder."""
+    data, out = tempfile.mkdtemp(prefix="stream-data-"), tempfile.mkdtemp(prefix="stream-out-")
+    for name, table in tables.items():
+        shutil.copytree(table.dir, f"{data}/{name}.parquet")
+    monkeypatch.setattr(streams, "new_dir", lambda *_: out)
+    return job(spark, data).collect(), out
+
+
+def _batches(sink):
+    return [f for f in os.listdir(sink) if f.startswith("batch_id=")]
+
+
+def _made_up_messages(spark, files=4):
+    requests, log = _Log(spark, REQUESTS), _Log(spark, LOG)
+    for i in range(files):
+        requests.add(_request(f"r{i}", i, "t", (f"u{i}", "hi")))
+        log.add(_event(i, f"r{i}", 1, i, f"a{i}"))
+    return {"agent_requests": requests, "message_log": log}
+
+
+def test_thread_history_reads_small_files_together(spark, monkeypatch):
+    rows, out = _job_over_files(spark, monkeypatch, streams.stream_thread_history, **_made_up_messages(spark))
+    assert sorted((r.pos, r.message_id) for r in rows) == [(2 * i + j + 1, f"{'ua'[j]}{i}") for i in range(4) for j in range(2)]
+    assert len(_batches(f"{out}/writes")) == 1
