@@ -211,3 +211,10 @@ def test_thread_history_reads_small_files_together(spark, monkeypatch):
     rows, out = _job_over_files(spark, monkeypatch, streams.stream_thread_history, **_made_up_messages(spark))
     assert sorted((r.pos, r.message_id) for r in rows) == [(2 * i + j + 1, f"{'ua'[j]}{i}") for i in range(4) for j in range(2)]
     assert len(_batches(f"{out}/writes")) == 1
+
+
+def test_new_messages_reads_small_files_together(spark, monkeypatch):
+    rows, out = _job_over_files(spark, monkeypatch, streams.stream_new_messages, **_made_up_messages(spark, 6))
+    assert sorted(r.item_id for r in rows) == [f"a{i}" for i in range(6)]
+    # two batches for the log, two to close it
+    assert len(_batches(f"{out}/sink")) <= 4
