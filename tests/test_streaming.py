@@ -218,3 +218,15 @@ def test_new_messages_reads_small_files_together(spark, monkeypatch):
     assert sorted(r.item_id for r in rows) == [f"a{i}" for i in range(6)]
     # two batches for the log, two to close it
     assert len(_batches(f"{out}/sink")) <= 4
+
+
+def test_flatten_reads_small_files_together_and_once(spark, monkeypatch):
+    exports = _Log(spark, "request_id string, timestamp_ms long, request string, response string")
+    for i in range(4):  # made-up exports
+        exports.add((f"t{i}", 1000 + i, '[{"role":"user","content":"q"}]', '"a"'))
+    kept = []
+    monkeypatch.setattr(st, "check_not_null", lambda batch: kept.append(batch.storageLevel.useMemory))
+    rows, out = _job_over_files(spark, monkeypatch, streams.stream_flatten_traces, trace_exports=exports)
+    assert sorted(r.trace_id for r in rows) == [f"t{i}" for i in range(4)]
+    assert len(_batches(f"{out}/sink")) == 1
+    assert kept == [True]  # the check and the write share the batch's rows
