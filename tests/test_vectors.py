@@ -200,3 +200,10 @@ def test_exact_search_does_not_shuffle_vectors_for_each_tile(spark, monkeypatch)
     plan = hits._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" in plan
     assert plan.split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1  # the final ranking
+
+
+def test_retrievers_share_the_written_queries(spark, sf0001, monkeypatch):
+    written, write = [], vx.materialize
+    monkeypatch.setattr(vx, "materialize", lambda df, name: written.append(name) or write(df, name))
+    assert {r.retriever for r in rplan.search_retrievers(spark, sf0001).collect()} == {"even", "odd"}
+    assert written.count("query-tiles") == 1
