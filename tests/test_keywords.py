@@ -53,3 +53,28 @@ def test_trace_questions_over_crawl(spark, sf0001):
     questions = [r.question for r in retrieval.load_traces(spark, sf0001).collect()]
     got = {(r.question, r.rank): (r.id, r.score) for r in retrieval.keyword_search(spark, sf0001).collect()}
     assert got and got == plain_search(questions, chunks, 5)
+
+
+def _most_rows(df):
+    """The most rows that a step of the query's plan put out."""
+    df.collect()
+    most, plans = 0, [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        kind, inner = plan.getClass().getSimpleName(), plan.children()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        plans += [inner.apply(i) for i in range(inner.size())]
+        rows = plan.metrics().get("numOutputRows")
+        most = max(most, rows.get().value() if rows.isDefined() else 0)
+    return most
+
+
+def test_common_words_make_no_row_per_question_and_chunk(spark):
+    questions = spark.range(300).selectExpr("concat('how to ', id) question")
+    chunks = spark.range(1000, 1400).selectExpr("id", "concat('how to do it: ', repeat('so ', int(id % 7))) content")
+    hits = kw.keyword_search(questions, chunks)
+    assert hits.count() == 1500
+    assert _most_rows(hits) < 300 * 400 / 4
