@@ -28,7 +28,7 @@ from ragloom.operators import vectors as vx
 from ragloom.operators.traces import retrieved_documents
 from ragloom.plans.chunking import crawl_chunks, crawl_documents
 from ragloom.plans.curation import load_traces
-from ragloom.plans.retrieval import default_embedder
+from ragloom.plans.retrieval import closest_chunks, default_embedder
 from ragloom.sources.store import VersionedTable, materialize, new_dir
 from ragloom.sources.tables import read_table
 
@@ -76,11 +76,8 @@ class ContextLeadModel:
 
 def retrieve_context(questions: DataFrame, index: DataFrame, embedder, k: int = 3) -> DataFrame:
     """Top ``k`` chunks per distinct question: ``(question, rank, score, id, url, content)``."""
-    distinct = questions.select("question").filter(F.col("question").isNotNull()).distinct()
-    qv = ix.embed_column(ing.spread(distinct, "question"), "question", embedder).withColumn("_qid", F.xxhash64("question"))
-    qv = materialize(qv, "question-vectors")
-    hits = vx.similarity_search(qv, index, k, "id,url,content", "_qid", "embedding", "id", "embedding", exclude_self=False)
-    return hits.join(qv.select(F.col("_qid").alias("query_id"), "question"), "query_id").drop("query_id")
+    hits = closest_chunks(questions, index, embedder, k)
+    return hits.join(index.select("id", "url", "content"), "id").select("question", "rank", "score", "id", "url", "content")
 
 
 def joined_context(hits: DataFrame) -> DataFrame:

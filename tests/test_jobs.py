@@ -74,6 +74,16 @@ def test_questions_retrieve_their_closest_chunks(spark, sf0001):
         assert np.allclose([scores[k] for k in sorted(scores)], best, atol=1e-5)
 
 
+def test_repeated_questions_are_searched_once(spark, sf0001, monkeypatch):
+    written, write = {}, retrieval.materialize
+    monkeypatch.setattr(retrieval, "materialize", lambda df, name: written.setdefault(name, write(df, name)))
+    traces = spark.createDataFrame([("t1", "how to"), ("t2", "how to"), ("t3", "why"), ("t4", None)], "trace_id string, question string")
+    monkeypatch.setattr(retrieval, "load_traces", lambda *_: traces)
+    hits = retrieval.retrieve_for_questions(spark, sf0001, k=1).collect()
+    assert {r.trace_id for r in hits} == {"t1", "t2", "t3"}
+    assert written["question-vectors"].count() == 2
+
+
 def test_colliding_chunk_ids_stop_the_job(spark, table, monkeypatch):
     docs = spark.createDataFrame([("u", "<h1>a</h1>" + "word " * 30), ("v", "<h1>b</h1>" + "word " * 30)], "url string, text string")
     monkeypatch.setattr(ch, "chunk_id", lambda *parts: parts[-1].cast("long"))
