@@ -24,7 +24,6 @@ from ragloom.operators import chunking as ch
 from ragloom.operators import evaluation as ev
 from ragloom.operators import index as ix
 from ragloom.operators import ingest as ing
-from ragloom.operators import vectors as vx
 from ragloom.operators.traces import retrieved_documents
 from ragloom.plans.chunking import crawl_chunks, crawl_documents
 from ragloom.plans.curation import load_traces

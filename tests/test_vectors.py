@@ -207,3 +207,14 @@ def test_retrievers_share_the_written_queries(spark, sf0001, monkeypatch):
     monkeypatch.setattr(vx, "materialize", lambda df, name: written.append(name) or write(df, name))
     assert {r.retriever for r in rplan.search_retrievers(spark, sf0001).collect()} == {"even", "odd"}
     assert written.count("query-tiles") == 1
+
+
+def test_least_score_and_differences_below_single_precision(spark):
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=32)
+    near = [(i, (base + 1e-5 * rng.normal(size=32)).tolist()) for i in range(60)]
+    rows = near + [(100 + i, rng.normal(size=32).tolist()) for i in range(60)]
+    v = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = {k: hit for k, (hit, score) in _brute([{"vec_id": i, "embedding": e} for i, e in rows]).items() if score >= 0.4}
+    got = {(r.query_id, r.rank): r.vec_id for r in vx.similarity_search(v, v, 5, "vec_id", min_score=0.4).collect()}
+    assert got == want and len(want) < 600
