@@ -1,6 +1,9 @@
 """Vector search and index maintenance against brute force and rebuilds."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -218,3 +221,46 @@ def test_least_score_and_differences_below_single_precision(spark):
     want = {k: hit for k, (hit, score) in _brute([{"vec_id": i, "embedding": e} for i, e in rows]).items() if score >= 0.4}
     got = {(r.query_id, r.rank): r.vec_id for r in vx.similarity_search(v, v, 5, "vec_id", min_score=0.4).collect()}
     assert got == want and len(want) < 600
+
+
+def _pair_of_tiles(rows):
+    """Two written tiles of ``rows`` vectors each, as a task of the exact search gets them."""
+    rng = np.random.default_rng(2)
+
+    def tile(side, first):
+        hits = pa.StructArray.from_arrays([pa.array(np.arange(first, first + rows))], ["_id"])
+        vectors = rng.normal(size=(rows, 64)).astype(np.float32)
+        columns = [pa.ListArray.from_arrays(pa.array([0, rows], pa.int32()), hits), pa.array([vectors.tobytes()]), pa.array(["float32"])]
+        return dict(zip((f"{side}_hits", f"{side}_vectors", f"{side}_precision"), columns)), vectors
+
+    (q, Q), (x, X) = tile("q", 0), tile("x", rows // 2)
+    return pa.record_batch(q | x), Q.astype(float), X.astype(float)
+
+
+def test_a_task_never_holds_the_scores_of_two_whole_tiles():
+    n = vx.TILE_ROWS
+    pair, Q, X = _pair_of_tiles(n)
+    tracemalloc.start()
+    found = pa.Table.from_batches(vx._score_tiles(iter([pair]), 3, True, -np.inf)).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * n * n  # in single precision
+    S = (Q / np.linalg.norm(Q, axis=1, keepdims=True)) @ (X / np.linalg.norm(X, axis=1, keepdims=True)).T
+    S[np.arange(n // 2, n), np.arange(n // 2)] = -np.inf  # the query itself
+    want = {(i, int(j) + n // 2) for i, row in enumerate(S) for j in np.argsort(-row)[:3]}
+    assert {(r["_qid"], r["hit"]["_id"]) for r in found} == want and len(found) == 3 * n
+
+
+def test_embedder_gets_a_large_batch_in_slices():
+    sizes = []
+
+    class Counted(HashingEmbedder):
+        def embed(self, texts):
+            sizes.append(len(texts))
+            return super().embed(texts)
+
+    texts = [None, "", *(f"word {i}" for i in range(1000))]
+    parts = list(ix.embedding_udf(Counted(dim=8)).func(iter([pa.array(texts), pa.array([], pa.string())])))
+    assert max(map(len, parts)) <= 256 and max(sizes) <= 256 and sum(sizes) == 1000
+    got = [v for p in parts for v in p.to_pylist()]
+    assert got[:2] == [None, None] and got[2:] == HashingEmbedder(dim=8).embed(texts[2:]).tolist()
