@@ -16,11 +16,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ragloom.functions import html as H
+from ragloom.functions.batches import slices
 from ragloom.functions.text import PIECE_PATTERN, count_tokens, lstrip, md5_id, strip
 from ragloom.operators.ingest import spread
 from ragloom.sources.store import materialize
@@ -110,17 +112,17 @@ def sections_udf(headers: tuple[str, ...] = ("h1",)):
     """Arrow UDF: HTML to ``(sections, error)``; a failing document gives
     null sections and the error instead of failing the task."""
 
-    @F.pandas_udf(_SECTIONS)
-    def sections(page: pd.Series) -> pd.DataFrame:
-        out, errs = [], []
-        for p in page:
-            try:
-                out.append(H.html_sections(p, headers))
-                errs.append(None)
-            except Exception as e:
-                out.append(None)
-                errs.append(f"{type(e).__name__}: {e}")
-        return pd.DataFrame({"sections": out, "error": errs})
+    @F.arrow_udf(_SECTIONS)
+    def sections(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.struct([("sections", pa.list_(pa.string())), ("error", pa.string())])
+        for pages in slices(batches):
+            out = []
+            for page in pages:
+                try:
+                    out.append({"sections": H.html_sections(page.as_py(), headers), "error": None})
+                except Exception as e:
+                    out.append({"sections": None, "error": f"{type(e).__name__}: {e}"})
+            yield pa.array(out, kind)
 
     # Spark may run a deterministic function again wherever its column is used.
     return sections.asNondeterministic()

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -170,3 +171,11 @@ def test_subword_token_counts(spark, tmp_path):
     df = spark.createDataFrame([("a b c",), (None,), ("",)], "t string")
     got = [r[0] for r in df.select(ch.subword_token_counts(F.col("t"), path)).collect()]
     assert got == [3, None, 0]
+
+
+def test_articles_of_a_large_batch_are_parsed_in_slices():
+    pages = [None, *(f"<div><h1>Page {i}</h1>text</div>" for i in range(600))]
+    sections = list(ch.sections_udf().func(iter([pa.array(pages)])))
+    assert max(map(len, sections)) <= 256
+    want = [[], *([f"Page {i}\ntext"] for i in range(600))]
+    assert [s for part in sections for s in part.to_pylist()] == [{"sections": w, "error": None} for w in want]
